@@ -1,0 +1,94 @@
+"""Tree ensembles with MLlib: bagged regression trees and gradient-boosted trees.
+
+Each model is a ``Pipeline`` of a ``VectorAssembler`` over named inputs
+(explicit order, booleans as numbers) and the regressor, so a saved model
+carries its own input contract. The reference ranges of the searches map to
+MLlib parameters as follows: forest ``n_estimators`` → ``numTrees``,
+``max_depth`` → ``maxDepth``, ``min_samples_leaf`` → ``minInstancesPerNode``,
+``max_features`` (a fraction) → ``featureSubsetStrategy``; ``min_samples_split``
+has no MLlib equivalent and is not used. Boosting ``n_estimators`` →
+``maxIter``, ``learning_rate`` → ``stepSize``, ``subsample`` →
+``subsamplingRate``, ``colsample_bytree`` → ``featureSubsetStrategy`` (per
+node rather than per tree). MLlib bins inputs and has no regularised boosting
+objective, so predictions differ from other libraries' for the same settings.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
+from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
+from pyspark.sql import DataFrame
+
+from hourcast.config import FEATURES, LABEL
+
+SEED = 42
+
+
+def _to_double(columns: Sequence[str]) -> SQLTransformer:
+    casts = ", ".join(f"CAST(`{c}` AS DOUBLE) AS `__in_{c}`" for c in columns)
+    return SQLTransformer(statement=f"SELECT *, {casts} FROM __THIS__")
+
+
+def _assembler(columns: Sequence[str]) -> VectorAssembler:
+    return VectorAssembler(inputCols=[f"__in_{c}" for c in columns], outputCol="__features", handleInvalid="error")
+
+
+def _drop_inputs(columns: Sequence[str]) -> SQLTransformer:
+    drop = ", ".join(f"`__in_{c}`" for c in columns) + ", `__features`"
+    return SQLTransformer(statement=f"SELECT * EXCEPT ({drop}) FROM __THIS__")
+
+
+def forest_pipeline(
+    columns: Sequence[str] = FEATURES,
+    label_col: str = LABEL,
+    n_estimators: int = 100,
+    max_depth: int = 8,
+    min_samples_leaf: int = 1,
+    max_features: float = 1.0,
+    seed: int = SEED,
+) -> Pipeline:
+    rf = RandomForestRegressor(
+        featuresCol="__features",
+        labelCol=label_col,
+        predictionCol="prediction",
+        numTrees=int(n_estimators),
+        maxDepth=int(max_depth),
+        minInstancesPerNode=int(min_samples_leaf),
+        featureSubsetStrategy="all" if max_features >= 1.0 else str(float(max_features)),
+        subsamplingRate=1.0,
+        bootstrap=True,
+        seed=seed,
+    )
+    return Pipeline(stages=[_to_double(columns), _assembler(columns), rf, _drop_inputs(columns)])
+
+
+def boosted_pipeline(
+    columns: Sequence[str] = FEATURES,
+    label_col: str = LABEL,
+    n_estimators: int = 100,
+    max_depth: int = 5,
+    learning_rate: float = 0.1,
+    subsample: float = 1.0,
+    colsample_bytree: float = 1.0,
+    seed: int = SEED,
+) -> Pipeline:
+    gbt = GBTRegressor(
+        featuresCol="__features",
+        labelCol=label_col,
+        predictionCol="prediction",
+        lossType="squared",
+        maxIter=int(n_estimators),
+        maxDepth=int(max_depth),
+        stepSize=float(learning_rate),
+        subsamplingRate=float(subsample),
+        featureSubsetStrategy="all" if colsample_bytree >= 1.0 else str(float(colsample_bytree)),
+        seed=seed,
+    )
+    return Pipeline(stages=[_to_double(columns), _assembler(columns), gbt, _drop_inputs(columns)])
+
+
+def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
+    return pipeline.fit(train)
