@@ -14,7 +14,10 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_DAY = F.expr("INTERVAL 1 DAY")
+
+
+def _day():
+    return F.expr("INTERVAL 1 DAY")
 
 
 def _zone(tz: Column | str) -> Column:
@@ -47,8 +50,8 @@ def utc_candidates(local: Column | str, tz: Column | str) -> tuple[Column, Colum
     zone = _zone(tz)
     # Reading the local stamp as if it were UTC gives an instant within a day
     # of the true one; the zone's offset a day either side covers both rules.
-    before = loc - _offset(loc - _DAY, zone)
-    after = loc - _offset(loc + _DAY, zone)
+    before = loc - _offset(loc - _day(), zone)
+    after = loc - _offset(loc + _day(), zone)
     before_ok = utc_to_local(before, zone) == loc
     after_ok = utc_to_local(after, zone) == loc
     earlier = F.when(before_ok & after_ok, F.least(before, after)).when(before_ok, before).when(after_ok, after)

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-_HOUR = F.expr("INTERVAL 1 HOUR")
+
+
+def _hour():
+    return F.expr("INTERVAL 1 HOUR")
 
 
 def daily_mean(
@@ -68,10 +71,10 @@ def hourly_gaps(df: DataFrame, keys: Sequence[str] = ("subba",), period_col: str
     w = Window.partitionBy(*keys).orderBy(period_col)
     nxt = F.lead(period_col).over(w)
     steps = df.select(*keys, F.col(period_col).alias("p"), nxt.alias("q"))
-    return steps.where(F.col("q") > F.col("p") + _HOUR).select(
+    return steps.where(F.col("q") > F.col("p") + _hour()).select(
         *keys,
-        (F.col("p") + _HOUR).alias("gap_start"),
-        (F.col("q") - _HOUR).alias("gap_end"),
+        (F.col("p") + _hour()).alias("gap_start"),
+        (F.col("q") - _hour()).alias("gap_end"),
         (F.timestamp_diff("HOUR", F.col("p"), F.col("q")) - 1).cast("bigint").alias("n_hours"),
     )
 

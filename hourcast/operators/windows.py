@@ -15,7 +15,10 @@ from pyspark.sql import functions as F
 
 from hourcast.config import LAGS, ROLLING_WINDOWS
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch():
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def series_window(keys: Sequence[str], period_col: str = "period"):
@@ -24,7 +27,7 @@ def series_window(keys: Sequence[str], period_col: str = "period"):
 
 def hour_index(period_col: str = "period") -> Column:
     """Whole hours since the epoch of a naive UTC stamp, independent of the session zone."""
-    return F.timestamp_diff("HOUR", _EPOCH, F.col(period_col))
+    return F.timestamp_diff("HOUR", _epoch(), F.col(period_col))
 
 
 def lag_features(

@@ -43,14 +43,26 @@ def join_demand_weather(
     return d.join(w, ["point_id", "period"], how).select("subba", "period", "demand_mwh", *MEASURES)
 
 
-def add_calendar_features(df: DataFrame, period_col: str = "period", tz: str = LOCAL_TZ) -> DataFrame:
-    """hour, day_of_week (Monday 0), month, is_weekend, is_holiday and cyclical encodings."""
+def calendar_table(periods: DataFrame, period_col: str = "period", tz: str = LOCAL_TZ) -> DataFrame:
+    """Calendar features of each distinct period: local parts, weekend, holiday, encodings."""
     local_date = utc_to_local(period_col, tz).cast("date")
-    out = calendar_parts(df, period_col, tz).withColumn("is_weekend", is_weekend("day_of_week"))
+    out = calendar_parts(periods.select(period_col).distinct(), period_col, tz)
+    out = out.withColumn("is_weekend", is_weekend("day_of_week"))
     out = holiday_flag(out.withColumn("__local_date", local_date), "__local_date").drop("__local_date")
     return cyclical_encoding(out)
 
 
+def add_calendar_features(df: DataFrame, period_col: str = "period", tz: str = LOCAL_TZ) -> DataFrame:
+    """hour, day_of_week (Monday 0), month, is_weekend, is_holiday and cyclical encodings.
+
+    Time-zone rules are looked up once per distinct hour rather than once per
+    series and hour: the calendar of the distinct periods is built and
+    broadcast back. Its size is bounded by the hours in the time span (8,760
+    a year), whatever the number of series.
+    """
+    return df.join(F.broadcast(calendar_table(df, period_col, tz)), period_col, "left")
+
+
 def add_weather_features(df: DataFrame) -> DataFrame:
     """did_rain, did_snow, heating and cooling degree hours."""
     return degree_hours(precipitation_flags(df))

@@ -15,12 +15,15 @@ from hourcast.functions.weather import nan_to_null
 
 MEASURES = ["temperature_2m", "precipitation", "rain", "snowfall"]
 
-_EPOCH = F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
+
+
+def _epoch():
+    return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
 
 def epoch_seconds_to_ntz(c) -> F.Column:
     """Epoch seconds to a naive UTC stamp, independent of the session zone."""
-    return F.timestamp_add("SECOND", c, _EPOCH)
+    return F.timestamp_add("SECOND", c, _epoch())
 
 
 def _lengths(prefix: str = "hourly.") -> list[F.Column]:
@@ -98,6 +101,28 @@ def expand_time_grid(grids: DataFrame) -> DataFrame:
 LOCAL_STAMP_FORMAT = "yyyy-MM-dd'T'HH:mm"
 
 
+def local_stamp_conversions(stamps: DataFrame, tz_col: str = "timezone", local_col: str = "local_time") -> DataFrame:
+    """Distinct (zone, local stamp) pairs with status and both UTC candidates.
+
+    Zone conversions cost a rule lookup per row, so they run once per
+    distinct pair; the pairs are bounded by zones x hours of the span, not by
+    the number of payloads that repeat them.
+    """
+    from hourcast.functions.timezones import utc_candidates
+
+    pairs = stamps.select(tz_col, local_col).distinct()
+    local = F.to_timestamp_ntz(F.col(local_col), F.lit(LOCAL_STAMP_FORMAT))
+    status, earlier, later = utc_candidates(local, F.col(tz_col))
+    forward = F.convert_timezone(F.col(tz_col), F.lit("UTC"), local)
+    return pairs.select(
+        tz_col,
+        local_col,
+        status.alias("status"),
+        F.when(status == "skipped", forward).otherwise(earlier).alias("__first"),
+        F.when(status == "skipped", forward).otherwise(later).alias("__second"),
+    )
+
+
 def payload_hours(payloads: DataFrame) -> DataFrame:
     """Hours of each valid payload with local stamps converted to UTC.
 
@@ -106,8 +131,6 @@ def payload_hours(payloads: DataFrame) -> DataFrame:
     its second. A stamp the zone skips moves forward by the jump. Returns
     pull_id, point_id, pulled_at, pos, local_time, period (UTC) and the measures.
     """
-    from hourcast.functions.timezones import utc_candidates
-
     good = distinct_payloads(payloads).where(payload_lengths_equal())
     repeat_flags = F.transform(
         F.col("hourly.time"), lambda x, i: (F.array_position(F.col("hourly.time"), x) - 1) < i
@@ -118,20 +141,22 @@ def payload_hours(payloads: DataFrame) -> DataFrame:
     )
     rows = good.select(
         "pull_id", "point_id", "pulled_at", "timezone", F.posexplode(zipped).alias("pos", "z")
-    )
-    local = F.to_timestamp_ntz(F.col("z.time"), F.lit(LOCAL_STAMP_FORMAT))
-    status, earlier, later = utc_candidates(local, F.col("timezone"))
-    forward = F.convert_timezone(F.col("timezone"), F.lit("UTC"), local)
-    utc = F.when(status == "skipped", forward).when(F.col("z.repeat"), later).otherwise(earlier)
-    return rows.select(
+    ).select(
         "pull_id",
         "point_id",
         "pulled_at",
+        "timezone",
         F.col("pos").cast("int").alias("pos"),
         F.col("z.time").alias("local_time"),
-        utc.alias("period"),
+        F.col("z.repeat").alias("repeat"),
         *[nan_to_null(F.col(f"z.{m}")).alias(m) for m in MEASURES],
     )
+    conversions = local_stamp_conversions(rows)
+    joined = rows.join(conversions, ["timezone", "local_time"], "left")
+    utc = F.when(F.col("repeat"), F.col("__second")).otherwise(F.col("__first"))
+    return joined.select(
+        "pull_id", "point_id", "pulled_at", "pos", "local_time", utc.alias("period"), *MEASURES
+    )
 
 
 def drop_future(hours: DataFrame, period_col: str = "period", as_of_col: str = "pulled_at") -> DataFrame:
