@@ -3,8 +3,8 @@
 Columns are matched by header name, whatever their order in the file, then
 typed from a declared schema: feed columns stay text, ``pull_id`` is BIGINT,
 ``pulled_at`` a timestamp and ``period`` the UTC hour parsed from
-``YYYY-MM-DDTHH``. Unquoted empty fields read as NULL and quoted empty
-fields as empty text, so a writer that quotes empty strings round-trips both.
+``YYYY-MM-DDTHH``. NULL is written and read as the marker ``\\N`` and empty
+text as a quoted empty field, so the two stay apart through a round trip.
 """
 
 from __future__ import annotations
@@ -19,6 +19,9 @@ from hourcast.sources.tables import LOAD_READINGS_SCHEMA
 # Text form of timestamps in the CSV files, to the microsecond.
 CSV_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
+# How NULL is spelled in the CSV files.
+NULL_MARKER = "\\N"
+
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as header CSV that keeps NULL and empty text apart."""
@@ -27,6 +30,9 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("header", True)
         .option("quoteAll", False)
         .option("emptyValue", '""')
+        .option("nullValue", NULL_MARKER)
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
         .csv(path)
     )
@@ -39,7 +45,16 @@ def scan_csv(spark: SparkSession, path: str, schema: T.StructType = LOAD_READING
     than position; each declared column is then converted. ``period`` becomes
     a ``TIMESTAMP_NTZ`` hour.
     """
-    raw = spark.read.option("header", True).option("inferSchema", False).option("mode", "FAILFAST").csv(path)
+    raw = (
+        spark.read.option("header", True)
+        .option("inferSchema", False)
+        .option("mode", "FAILFAST")
+        .option("nullValue", NULL_MARKER)
+        .option("emptyValue", "")
+        .option("ignoreLeadingWhiteSpace", False)
+        .option("ignoreTrailingWhiteSpace", False)
+        .csv(path)
+    )
     missing = [f.name for f in schema.fields if f.name not in raw.columns]
     if missing:
         raise ValueError(f"CSV at {path} lacks columns {missing}")
