@@ -108,9 +108,15 @@ def feature_rows(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def warm_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Feature rows with a week of history (subba, period, demand)."""
-    return feat.drop_warmup(feat.features_from_tables(spark, root)).select("subba", "period", LABEL)
+def warm_rows(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """Feature rows with a week of history (subba, period, demand).
+
+    The rows each series loses to the warm-up are written as a report table
+    (``report_path``, a fresh folder by default).
+    """
+    rows = feat.features_from_tables(spark, root)
+    feat.warmup_report(rows).write.mode("overwrite").parquet(report_path or new_run_dir(spark, "warmup-report"))
+    return feat.drop_warmup(rows).select("subba", "period", LABEL)
 
 
 def warmup_losses(spark: SparkSession, root: str) -> DataFrame:
@@ -128,9 +134,15 @@ def train_test_split(spark: SparkSession, root: str) -> DataFrame:
     return feat.split_features(feat.features_from_tables(spark, root)).select("subba", "period", "split")
 
 
-def tuning_split(spark: SparkSession, root: str) -> DataFrame:
-    """Nested chronological split: tune_train, tune_val and test."""
-    return feat.split_features(feat.features_from_tables(spark, root), nested=True).select("subba", "period", "split")
+def tuning_split(spark: SparkSession, root: str, report_path: str | None = None) -> DataFrame:
+    """Nested chronological split: tune_train, tune_val and test.
+
+    The train, test, tune-train and tune-validation sizes per series are
+    written as a report table (``report_path``, a fresh folder by default).
+    """
+    split = feat.split_features(feat.features_from_tables(spark, root), nested=True).select("subba", "period", "split")
+    windows.split_sizes(split).write.mode("overwrite").parquet(report_path or new_run_dir(spark, "split-sizes"))
+    return split
 
 
 def tuning_split_sizes(spark: SparkSession, root: str) -> DataFrame:
