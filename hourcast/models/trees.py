@@ -2,7 +2,7 @@
 
 Each model is a ``Pipeline`` of a ``VectorAssembler`` over named inputs
 (explicit order, booleans as numbers) and the regressor, so a saved model
-carries its own input contract. The reference ranges of the searches map to
+carries its own input contract. The search ranges (given as in scikit-learn and XGBoost) map to
 MLlib parameters as follows: forest ``n_estimators`` → ``numTrees``,
 ``max_depth`` → ``maxDepth``, ``min_samples_leaf`` → ``minInstancesPerNode``,
 ``max_features`` (a fraction) → ``featureSubsetStrategy``; ``min_samples_split``

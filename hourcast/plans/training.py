@@ -33,7 +33,7 @@ from hourcast.sources.tables import read_table
 MODEL_NAME = "load_forecast"
 KEYS = ["subba", "period"]
 
-# Search spaces of the reference: (kind, low, high) with kind "int", "float" or "log".
+# Full search spaces per family: (kind, low, high) with kind "int", "float" or "log".
 SEARCH_SPACES = {
     "elastic_net": {"alpha": ("log", 1e-4, 100.0), "l1_ratio": ("float", 0.0, 1.0)},
     "random_forest": {
