@@ -1,50 +1,32 @@
-"""Where jobs keep what they write, and how they cut lineage.
+"""Where jobs keep what they write.
 
-Jobs write tables and checkpoints under one shared folder. On a cluster that
-folder is the one named by ``spark.checkpoint.dir`` (visible to every
-executor). A session without that setting, such as a local test session, gets
-a fresh folder of its own.
+Jobs write their tables under one folder that the driver and every executor
+can reach: ``spark.hourcast.warehouse`` if set, else a subfolder of
+``spark.checkpoint.dir``. Without either setting a writing job raises an error,
+because a machine-local folder would lose what the other machines wrote.
 """
 
 from __future__ import annotations
 
-import os
-import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 _CHECKPOINT_CONF = "spark.checkpoint.dir"
 _WAREHOUSE_CONF = "spark.hourcast.warehouse"
 
 
-def shared_dir(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; set only when unset."""
-    path = spark.conf.get(_CHECKPOINT_CONF, None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = tempfile.mkdtemp(prefix="hourcast-")
-        spark.conf.set(_CHECKPOINT_CONF, path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
-
-
 def warehouse_dir(spark: SparkSession) -> str:
-    """Root under which jobs write their tables (``spark.hourcast.warehouse``)."""
+    """Root under which jobs write their tables."""
     path = spark.conf.get(_WAREHOUSE_CONF, None)
-    if not path:
-        path = os.path.join(shared_dir(spark), "hourcast-warehouse")
-        spark.conf.set(_WAREHOUSE_CONF, path)
-    return path
+    if path:
+        return path
+    shared = spark.conf.get(_CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
+    if not shared:
+        raise ValueError(f"set {_WAREHOUSE_CONF} or {_CHECKPOINT_CONF} to a folder that all executors share")
+    return f"{shared.rstrip('/')}/hourcast-warehouse"
 
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run of a job, so runs never overwrite each other."""
-    return os.path.join(warehouse_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
-
-
-def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the shared checkpoint folder (reliable, not local)."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    return f"{warehouse_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
