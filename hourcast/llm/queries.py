@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.llm import decontamination, piece_coding, tables, token_store
+from hourcast.llm import decontamination, near_duplicates, piece_coding, quality, tables, token_store
 from hourcast.session import new_run_dir
 
 END_ID = 1
@@ -30,3 +30,21 @@ def benchmark_leaks(spark: SparkSession, root: str) -> DataFrame:
     """How many words of every document stand in passages shared with ``benchmark``, and from which items."""
     docs = tables.read(spark, root, "documents").select("doc_id", "text")
     return decontamination.contamination(decontamination.find_passages(docs, tables.read(spark, root, "benchmark")))
+
+
+def quality_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Counts of every document and whether the quality rules keep it."""
+    path = new_run_dir(spark, "quality-counts")
+    docs = tables.read(spark, root, "documents").select("doc_id", "lang", "source", "text")
+    quality.with_counts(docs).drop("text").write.parquet(path)
+    counted = spark.read.parquet(path)
+    judged = quality.judge(counted, quality.robust_estimates(counted))
+    return judged.select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "distance"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
+    """The class of near duplicates that every document belongs to, and how many documents it resembles."""
+    found = near_duplicates.near_duplicate_classes(tables.read(spark, root, "documents"))
+    return found.select("doc_id", "class_id", "n_links")
