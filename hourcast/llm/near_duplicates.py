@@ -164,8 +164,9 @@ def _components(edges: DataFrame, folder: str) -> DataFrame:
 
 
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
-    """Per row of ``docs``: ``doc_id``, ``node`` (hash of its text), ``class_id`` and ``n_links``.
+    """Per row of ``docs``: ``doc_id``, ``node`` (hash of its text), ``root``, ``class_id`` and ``n_links``.
 
+    ``root`` is the smallest node of the class and tells classes apart where ids are null or repeat.
     ``class_id`` is the smallest ``doc_id`` of the class, ``n_links`` the number of other
     documents with a similarity of at least ``SIMILARITY``, equal texts included.
     """
@@ -206,4 +207,4 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     linked = linked.select("node", F.coalesce("root", "node").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
     placed = banded.select("doc_id", "node").join(linked, "node")
     classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
-    return placed.join(classes, "root").select("doc_id", "node", "class_id", "n_links")
+    return placed.join(classes, "root").select("doc_id", "node", "root", "class_id", "n_links")

@@ -6,7 +6,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hourcast.llm import decontamination, near_duplicates, piece_coding, quality, tables, token_store
+from hourcast.llm import decontamination, near_duplicates, piece_coding, quality, secret_scan, tables, token_store
 from hourcast.session import new_run_dir
 
 END_ID = 1
@@ -48,3 +48,9 @@ def near_duplicate_groups(spark: SparkSession, root: str) -> DataFrame:
     """The class of near duplicates that every document belongs to, and how many documents it resembles."""
     found = near_duplicates.near_duplicate_classes(tables.read(spark, root, "documents"))
     return found.select("doc_id", "class_id", "n_links")
+
+
+def secret_spans(spark: SparkSession, root: str) -> DataFrame:
+    """The secrets of every document by kind and position."""
+    docs = tables.read(spark, root, "documents").select("doc_id", "text")
+    return secret_scan.report(secret_scan.find_secrets(docs))
