@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
+import secrets
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-
-from hourcast.llm import decontamination, near_duplicates, piece_coding, quality, secret_scan, tables, token_store
+from sentencepiece import SentencePieceProcessor
+
+from hourcast.llm import (
+    decontamination,
+    licences,
+    near_duplicates,
+    piece_coding,
+    piece_counts,
+    pseudonyms,
+    quality,
+    secret_scan,
+    tables,
+    token_store,
+    wrappers,
+)
 from hourcast.session import new_run_dir
 
 END_ID = 1
@@ -54,3 +68,28 @@ def secret_spans(spark: SparkSession, root: str) -> DataFrame:
     """The secrets of every document by kind and position."""
     docs = tables.read(spark, root, "documents").select("doc_id", "text")
     return secret_scan.report(secret_scan.find_secrets(docs))
+
+
+def page_articles(spark: SparkSession, root: str) -> DataFrame:
+    """The article text of every page, by wrappers inferred for its host."""
+    return wrappers.extract_articles(tables.read(spark, root, "pages"))
+
+
+def licence_matches(spark: SparkSession, root: str) -> DataFrame:
+    """Every document and line of one that is a known licence or notice."""
+    known = spark.createDataFrame(licences.NOTICES, "licence string, text string")
+    return licences.find_licences(tables.read(spark, root, "documents"), known)
+
+
+def pseudonymous_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Every document with pseudonyms for personal values, under ``spark.hourcast.pseudonymKey`` or a new key."""
+    key = spark.conf.get("spark.hourcast.pseudonymKey", None) or secrets.token_hex(32)
+    docs = tables.read(spark, root, "documents").select("doc_id", "text")
+    return pseudonyms.pseudonymise(docs, key.encode())
+
+
+def token_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Words and greedy longest-match tokens of every document under the pieces of a SentencePiece vocabulary."""
+    model = SentencePieceProcessor(model_proto=Path(tables.tokenizer_file("piece_bpe_32k.model")).read_bytes())
+    pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
+    return piece_counts.count_tokens(tables.read(spark, root, "documents").select("doc_id", "text"), pieces).drop("text")
