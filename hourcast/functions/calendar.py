@@ -83,49 +83,44 @@ def cyclical_encoding(df: DataFrame, hour_col: str = "hour", day_col: str = "day
     )
 
 
-def holiday_calendar(spark: SparkSession, first_year: int = 1900, last_year: int = 2199) -> DataFrame:
-    """US federal holidays and their observed weekdays, one row per date.
+def _holidays_of_year(year: Column) -> Column:
+    """Dates of the US federal holidays of a year and their observed weekdays, with NULL for those not yet held.
 
     A fixed-date holiday on a Saturday is also observed on the Friday before,
     on a Sunday on the Monday after (so Dec 31 can observe the next New Year).
-    The table holds about 16 dates a year, so its size is bounded by the year
-    range and it is safe to broadcast.
     """
-    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("y"))
     dates = []
-    for name, month, day, since in FIXED_HOLIDAYS:
-        d = F.make_date(F.col("y"), F.lit(month), F.lit(day))
-        valid = F.lit(True) if since is None else F.col("y") >= since
+    for _, month, day, since in FIXED_HOLIDAYS:
+        d = F.make_date(year, F.lit(month), F.lit(day))
         observed = F.when(F.weekday(d) == 5, F.date_sub(d, 1)).when(F.weekday(d) == 6, F.date_add(d, 1))
-        dates.append(F.when(valid, F.array(d, observed)))
-    for name, month, weekday, nth, since in FLOATING_HOLIDAYS:
-        first = F.make_date(F.col("y"), F.lit(month), F.lit(1))
+        dates += [x if since is None else F.when(year >= since, x) for x in (d, observed)]
+    for _, month, weekday, nth, since in FLOATING_HOLIDAYS:
+        first = F.make_date(year, F.lit(month), F.lit(1))
         if nth > 0:
             d = F.date_add(F.next_day(F.date_sub(first, 1), weekday), 7 * (nth - 1))
         else:
             d = F.next_day(F.date_sub(F.last_day(first), 7), weekday)
-        valid = F.lit(True) if since is None else F.col("y") >= since
-        dates.append(F.when(valid, F.array(d)))
-    return (
-        years.select(F.explode(F.flatten(F.array(*[F.coalesce(a, F.array().cast("array<date>")) for a in dates]))).alias("holiday_date"))
-        .where(F.col("holiday_date").isNotNull())
-        .distinct()
-    )
+        dates.append(d if since is None else F.when(year >= since, d))
+    return F.array(*dates)
+
+
+def holiday_calendar(spark: SparkSession, first_year: int, last_year: int) -> DataFrame:
+    """The holidays of the years named and their observed weekdays, one row per date."""
+    years = spark.range(first_year, last_year + 1).select(F.col("id").cast("int").alias("year"))
+    dates = years.select(F.explode(_holidays_of_year(F.col("year"))).alias("holiday_date"))
+    return dates.where(F.col("holiday_date").isNotNull()).distinct()
 
 
-def holiday_flag(
-    df: DataFrame,
-    date_col: str = "local_date",
-    out_col: str = "is_holiday",
-    calendar: DataFrame | None = None,
-) -> DataFrame:
-    """Add ``is_holiday``: the local date is in the holiday calendar.
+def holiday_flag(df: DataFrame, date_col: str = "local_date", out_col: str = "is_holiday", calendar: DataFrame | None = None) -> DataFrame:
+    """Add ``is_holiday``: the local date is a federal holiday, or in ``calendar`` if one is given.
 
-    The calendar is a small, bounded table, broadcast to every task, so the
-    flag costs no shuffle of ``df``.
+    The federal rules are applied to the date's own year and the next, whose
+    New Year may be observed in this one, so any date gets its flag.
     """
-    spark = df.sparkSession
-    cal = calendar if calendar is not None else holiday_calendar(spark)
-    cal = cal.select(F.col(cal.columns[0]).alias("__holiday_date")).distinct()
-    joined = df.join(F.broadcast(cal), F.col(date_col) == F.col("__holiday_date"), "left")
+    if calendar is None:
+        year = F.year(F.col(date_col))
+        dates = F.array_compact(F.concat(_holidays_of_year(year), _holidays_of_year(year + 1)))
+        return df.withColumn(out_col, F.coalesce(F.array_contains(dates, F.col(date_col)), F.lit(False)))
+    cal = calendar.select(F.col(calendar.columns[0]).alias("__holiday_date")).distinct()
+    joined = df.join(cal, F.col(date_col) == F.col("__holiday_date"), "left")
     return joined.withColumn(out_col, F.col("__holiday_date").isNotNull()).drop("__holiday_date")

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from hourcast.config import BOOL_FEATURES, FEATURES, INT_FEATURES
 
+# Decimal text, with an exponent or without; written for a SQL literal.
+_NUMBER_TEXT = r"'^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?\\z'"
 _NUMERIC_TYPES = "('BIGINT', 'INT', 'SMALLINT', 'TINYINT', 'DOUBLE', 'FLOAT')"
 
 
@@ -38,14 +40,15 @@ def _field_ok(name: str) -> str:
     t = _type(name)
     if name in INT_FEATURES:
         num = f"try_variant_get(inst, '$.{name}', 'double')"
+        text = f"try_variant_get(inst, '$.{name}', 'string')"
         return (
-            f"(({_is_number(name)} AND {num} = floor({num}))"
-            f" OR ({t} = 'STRING' AND try_variant_get(inst, '$.{name}', 'string') RLIKE '^[0-9]+$'))"
+            f"(({_is_number(name)} AND {num} = floor({num}) AND {num} BETWEEN -2147483648 AND 2147483647)"
+            f" OR ({t} = 'STRING' AND {text} RLIKE '^[0-9]+$' AND try_cast({text} AS INT) IS NOT NULL))"
         )
     if name in BOOL_FEATURES:
         return f"({t} = 'BOOLEAN')"
     text = f"try_variant_get(inst, '$.{name}', 'string')"
-    return f"({_is_number(name)} OR ({t} = 'STRING' AND try_cast({text} AS DOUBLE) IS NOT NULL))"
+    return f"({_is_number(name)} OR ({t} = 'STRING' AND {text} RLIKE {_NUMBER_TEXT}))"
 
 
 def instance_errors_sql(features=FEATURES) -> str:

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 
 # Hour stamps of the demand feed: four-digit year, month, day and hour 00-23.
 HOUR_STAMP_FORMAT = "yyyy-MM-dd'T'HH"
-HOUR_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3])$"
+HOUR_STAMP_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T([01][0-9]|2[0-3])\z"
 
 # A plain decimal number: optional minus sign, digits, optional dot and digits.
-PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_NUMBER_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -53,10 +53,11 @@ def write_partitions(df: DataFrame, path: str, partition_by: Sequence[str]) -> N
     """Write ``df`` partitioned by ``partition_by``, replacing only the partitions it touches.
 
     Writing the same rows again leaves the same table. Rows are clustered by
-    partition before writing so each task writes few files.
+    partition before writing so each task writes few files; adaptive execution
+    spreads a partition that is larger than its advisory size over more tasks.
     """
     (
-        df.repartition(*partition_by)
+        df.hint("rebalance", *(F.col(name) for name in partition_by))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_by)

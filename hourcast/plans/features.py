@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from hourcast.config import FEATURES, LABEL, LAGS, LOCAL_TZ, ROLLING_WINDOWS, SIGNIFICANT_FEATURES
 from hourcast.functions.calendar import calendar_parts, cyclical_encoding, holiday_flag, is_weekend
+from hourcast.functions.text import parse_hour_stamp
 from hourcast.functions.timezones import utc_to_local
 from hourcast.functions.weather import degree_hours, precipitation_flags
 from hourcast.operators.tables import month_of, read_typed, write_partitions
@@ -52,15 +53,25 @@ def calendar_table(periods: DataFrame, period_col: str = "period", tz: str = LOC
     return cyclical_encoding(out)
 
 
-def add_calendar_features(df: DataFrame, period_col: str = "period", tz: str = LOCAL_TZ) -> DataFrame:
+def hours_of_readings(readings: DataFrame) -> DataFrame:
+    """Every hour from the first to the last of the demand feed, from one column of it."""
+    stamp = parse_hour_stamp("period", strict=False)
+    span = readings.agg(F.min(stamp).alias("first"), F.max(stamp).alias("last")).where(F.col("first").isNotNull())
+    return span.select(F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("period"))
+
+
+def add_calendar_features(
+    df: DataFrame, period_col: str = "period", tz: str = LOCAL_TZ, hours: DataFrame | None = None
+) -> DataFrame:
     """hour, day_of_week (Monday 0), month, is_weekend, is_holiday and cyclical encodings.
 
     Time-zone rules are looked up once per distinct hour rather than once per
     series and hour: the calendar of the distinct periods is built and
     broadcast back. Its size is bounded by the hours in the time span (8,760
-    a year), whatever the number of series.
+    a year), whatever the number of series. ``hours`` may name the hours that
+    ``df`` can hold, which saves computing ``df`` a second time for them.
     """
-    return df.join(F.broadcast(calendar_table(df, period_col, tz)), period_col, "left")
+    return df.join(F.broadcast(calendar_table(df if hours is None else hours, period_col, tz)), period_col, "left")
 
 
 def add_weather_features(df: DataFrame) -> DataFrame:
@@ -89,10 +100,11 @@ def build_features(
     demand_col: str = LABEL,
     tz: str = LOCAL_TZ,
     gap: int = 1,
+    hours: DataFrame | None = None,
 ) -> DataFrame:
     """All 22 model inputs on the joined table, in request order, without writing."""
     out = (
-        joined.transform(add_calendar_features, period_col=period_col, tz=tz)
+        joined.transform(add_calendar_features, period_col=period_col, tz=tz, hours=hours)
         .transform(add_weather_features)
         .transform(add_demand_features, keys=keys, demand_col=demand_col, period_col=period_col, gap=gap)
     )
@@ -104,7 +116,7 @@ def features_from_tables(spark: SparkSession, root: str) -> DataFrame:
     joined = join_demand_weather(
         staged_demand(spark, root), staged_weather(spark, root), read_table(spark, root, "subregions")
     )
-    return build_features(joined)
+    return build_features(joined, hours=hours_of_readings(read_table(spark, root, "load_readings")))
 
 
 def drop_warmup(features: DataFrame, required: Sequence[str] = ("lag_168h", "rolling_168h_mean")) -> DataFrame:

@@ -3,8 +3,8 @@
 All families fit one model pooled over every series. Rows are split by
 position within each series (first 80 % train, the rest test; the train part
 again 80/20 for tuning) after dropping the warm-up week and rows with a
-missing input or label. The usable rows are cached once and every fit reads
-from that cache.
+missing input or label. The usable rows are written once and every fit reads
+from those stored rows.
 """
 
 from __future__ import annotations
@@ -16,7 +16,6 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,25 +51,6 @@ SEARCH_SPACES = {
     "svr": {"C": ("log", 1e-2, 1e3), "epsilon": ("log", 1e-3, 10.0), "gamma": ("log", 1e-4, 1.0)},
 }
 
-# A smaller search for quick runs: the same families with fewer, shallower trees.
-QUICK_SEARCH_SPACES = {
-    "elastic_net": SEARCH_SPACES["elastic_net"],
-    "random_forest": {
-        "n_estimators": ("int", 5, 15),
-        "max_depth": ("int", 3, 8),
-        "min_samples_leaf": ("int", 1, 10),
-        "max_features": ("float", 0.3, 1.0),
-    },
-    "xgboost": {
-        "n_estimators": ("int", 5, 15),
-        "max_depth": ("int", 3, 6),
-        "learning_rate": ("log", 0.05, 0.3),
-        "subsample": ("float", 0.5, 1.0),
-        "colsample_bytree": ("float", 0.5, 1.0),
-    },
-    "svr": SEARCH_SPACES["svr"],
-}
-
 # Default settings of each family when fitted without a search.
 DEFAULT_PARAMS = {
     "elastic_net": {"alpha": 1.0, "l1_ratio": 0.5},
@@ -90,7 +70,7 @@ FAMILY_RUN_NAMES = {
 
 @dataclass
 class Splits:
-    """Usable rows with a ``split`` column (tune_train, tune_val, test), cached."""
+    """Usable rows with a ``split`` column (tune_train, tune_val, test), stored."""
 
     rows: DataFrame
 
@@ -105,14 +85,16 @@ class Splits:
     def test(self) -> DataFrame:
         return self.part("test")
 
-    def release(self) -> None:
-        self.rows.unpersist()
-
 
 def prepare_splits(features: DataFrame) -> Splits:
-    """Warm-up dropped, split by position per series, rows with any missing input removed, cached."""
-    rows = feat.usable_rows(feat.split_features(features, nested=True))
-    return Splits(rows.persist(StorageLevel.MEMORY_AND_DISK))
+    """Warm-up dropped, split by position per series, rows with any missing input removed.
+
+    The rows are written to a folder of this run, which every fit then reads: a cache would
+    answer for later runs too, after the tables have changed.
+    """
+    path = new_run_dir(features.sparkSession, "training-rows")
+    feat.usable_rows(feat.split_features(features, nested=True)).write.parquet(path)
+    return Splits(features.sparkSession.read.parquet(path))
 
 
 def splits_from_tables(spark: SparkSession, root: str) -> Splits:
@@ -337,20 +319,17 @@ def kernel_svr_forecast(spark: SparkSession, root: str) -> DataFrame:
     return _test_predictions(splits, fit_family("svr", splits.train))
 
 
-QUICK_TRIALS = {"elastic_net": 20, "random_forest": 3, "xgboost": 3, "svr": 3}
-
-
 def search_trials(spark: SparkSession, root: str) -> DataFrame:
     """The seeded search over all four families as a trials table."""
     splits = splits_from_tables(spark, root)
-    trials = tune(splits, n_trials=QUICK_TRIALS, spaces=QUICK_SEARCH_SPACES)
+    trials = tune(splits)
     return spark.createDataFrame(trials, TRIALS_SCHEMA)
 
 
 def refit_runs(spark: SparkSession, root: str) -> DataFrame:
     """Refit each family's best trial on all training rows and record the runs."""
     splits = splits_from_tables(spark, root)
-    trials = tune(splits, n_trials=QUICK_TRIALS, spaces=QUICK_SEARCH_SPACES)
+    trials = tune(splits)
     return evaluate(spark, splits, best_params(trials))
 
 
@@ -361,7 +340,7 @@ def train_and_promote(spark: SparkSession, root: str, model_name: str = MODEL_NA
     table is written beside the runs. Returns the promotion decision.
     """
     splits = splits_from_tables(spark, root)
-    trials = tune(splits, n_trials=QUICK_TRIALS, spaces=QUICK_SEARCH_SPACES)
+    trials = tune(splits)
     runs = evaluate(spark, splits, best_params(trials), model_name=model_name)
     aliases = read_table(spark, root, "model_aliases")
     decisions = ranking.promotion_decisions(runs, aliases)

@@ -30,12 +30,16 @@ from hourcast.sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A file stream over the Parquet files at ``path`` (a folder, a file or a glob)."""
+    """A file stream over the Parquet files at ``path`` (a folder, a file or a glob).
+
+    The source takes folders and globs only, so a plain path becomes the glob that matches just it.
+    """
+    path = path.rstrip("/")
     schema = spark.read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(path.rstrip("/") + "*" if not any(ch in path for ch in "*?[") else path)
+    return reader.parquet(path if any(ch in path for ch in "*?[") else f"{path[:-1]}[{path[-1]}]")
 
 
 def run_incremental_ingest(
@@ -49,18 +53,18 @@ def run_incremental_ingest(
 
     Tables and checkpoints live under ``out_dir``; running again with the
     same ``out_dir`` resumes from the checkpoints. Quarantined pages and
-    payloads are appended to folders beside the tables. Returns the demand
+    payloads go to a folder for each batch beside the tables, so a replay replaces them. Returns the demand
     and weather table paths.
     """
     demand_path = os.path.join(out_dir, "demand")
     weather_path = os.path.join(out_dir, "weather")
 
     def apply_pages(batch: DataFrame, batch_id: int) -> None:
-        feed.quarantined_pages(batch).write.mode("append").parquet(os.path.join(out_dir, "quarantine", "pages"))
+        feed.quarantined_pages(batch).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", "pages", f"batch_id={batch_id}"))
         apply_demand_pages(batch.sparkSession, batch, demand_path)
 
     def apply_payloads(batch: DataFrame, batch_id: int) -> None:
-        weather.rejected_payloads(batch).write.mode("append").parquet(os.path.join(out_dir, "quarantine", "payloads"))
+        weather.rejected_payloads(batch).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine", "payloads", f"batch_id={batch_id}"))
         apply_weather_payloads(batch.sparkSession, batch, weather_path)
 
     streams = [

@@ -30,7 +30,6 @@ def run_scoring_stream(
 ) -> str:
     """Score every not-yet-consumed request file, append predictions, then stop."""
     predictions_path = os.path.join(out_dir, "predictions")
-    aliases = aliases.cache()
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
         scored = score_requests(batch, aliases, registry_dir).withColumn("batch_id", F.lit(batch_id))
