@@ -87,7 +87,8 @@ def _count(matcher: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[
                 batch = whole.slice(start, stop - start)
                 data, offsets = textbytes.joined(batch["text"])
                 starts, ends = textbytes.runs(~space[np.frombuffer(data, dtype=np.uint8)])
-                sizes = table.ids[table.look_up(data, starts, ends)[0]]
+                at, _ = table.look_up(data, starts, ends)  # may move the table's ids
+                sizes = table.ids[at]
                 first = np.searchsorted(starts, offsets)
                 tokens = np.diff(np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])[first])
                 names = batch.schema.names

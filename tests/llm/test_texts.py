@@ -64,6 +64,7 @@ def test_counts_equal_those_of_the_greedy_search(spark):
     pieces = {"".join(draw.choice("abc") for _ in range(draw.randint(1, 5))) for _ in range(60)} | {"▁" + "".join(draw.choice("abc") for _ in range(draw.randint(0, 4))) for _ in range(30)}
     texts = [" ".join("".join(draw.choice("abcab" + "é" * (draw.random() < 0.1)) for _ in range(draw.randint(1, 12))) for _ in range(draw.randint(0, 30))) for _ in range(400)]
     texts += [None, "", " \n", "a" * 50_000]
+    texts.append(" ".join("".join("abc"[i // 3**k % 3] for k in range(11)) for i in range(100_000)))  # many distinct words
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     for row in piece_counts.count_tokens(docs, sorted(pieces)).collect():
         words = (texts[row.doc_id] or "").split()
