@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hourcast.operators import ranking
-from hourcast.operators.tables import write_partitions
+from hourcast.operators.tables import table_exists, write_partitions
 from hourcast.session import new_run_dir
 from hourcast.sources.tables import read_table
 
@@ -23,13 +23,17 @@ def run_leaderboard(spark: SparkSession, root: str) -> DataFrame:
 def promote(spark: SparkSession, root: str, alias_table_path: str | None = None) -> DataFrame:
     """Decide promotions and write the alias table with the new prod versions.
 
-    The updated alias table is written to ``alias_table_path`` (a fresh folder
-    by default); the returned rows are the per-model decisions.
+    The incumbents are those of the table at ``alias_table_path`` once it exists,
+    before that the stored aliases, so a promotion lasts until a better run comes.
+    The updated aliases are written there (by default to a fresh folder); the
+    returned rows are the per-model decisions.
     """
     runs = read_table(spark, root, "model_runs")
-    aliases = read_table(spark, root, "model_aliases")
-    decisions = ranking.promotion_decisions(runs, aliases)
-    path = alias_table_path or new_run_dir(spark, "model-aliases")
-    updated = ranking.updated_aliases(aliases, decisions, runs)
-    write_partitions(updated, path, ["alias"])
+    folder = new_run_dir(spark, "promotion")
+    path = alias_table_path or f"{folder}/aliases"
+    aliases = spark.read.parquet(path) if table_exists(spark, path) else read_table(spark, root, "model_aliases")
+    ranking.promotion_decisions(runs, aliases).write.parquet(f"{folder}/decisions")
+    decisions = spark.read.parquet(f"{folder}/decisions")
+    ranking.updated_aliases(aliases, decisions, runs).write.parquet(f"{folder}/updated")
+    write_partitions(spark.read.parquet(f"{folder}/updated"), path, ["alias"])
     return decisions

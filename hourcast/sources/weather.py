@@ -35,7 +35,7 @@ def payload_lengths_equal(prefix: str = "hourly.") -> F.Column:
     cond = first.isNotNull()
     for other in rest:
         cond = cond & (other == first)
-    return cond
+    return F.coalesce(cond, F.lit(False))
 
 
 def distinct_payloads(payloads: DataFrame) -> DataFrame:
@@ -44,7 +44,7 @@ def distinct_payloads(payloads: DataFrame) -> DataFrame:
 
 
 def rejected_payloads(payloads: DataFrame) -> DataFrame:
-    """Payloads whose five arrays differ in length, with each length."""
+    """Payloads whose five arrays differ in length or are missing, with each length."""
     lengths = _lengths()
     return (
         distinct_payloads(payloads)
