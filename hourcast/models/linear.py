@@ -16,17 +16,19 @@ values and the coefficients of identifiable inputs are.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.config import LABEL
 from hourcast.models.stats import student_t_two_sided_p
 
-RANK_TOLERANCE = 1e-9
+#: Directions with a smaller share of the largest one's variance are rounding errors of dependent inputs.
+RANK_TOLERANCE = 1e-12
 
 
 def _x(name: str) -> Column:
@@ -53,20 +55,6 @@ def standardize_stats(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     return row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
 
 
-def standardized(df: DataFrame, columns: Sequence[str], means: Sequence[float], scales: Sequence[float]) -> DataFrame:
-    """Replace each input x by (x - mean) / scale, as column expressions."""
-    return df.withColumns({c: (_x(c) - F.lit(m)) / F.lit(s) for c, m, s in zip(columns, means, scales)})
-
-
-def scaler_statement(columns: Sequence[str], means: Sequence[float], scales: Sequence[float]) -> str:
-    """The same scaling as a ``SQLTransformer`` statement, so it is saved with a pipeline."""
-    exprs = ", ".join(
-        f"(CAST(`{c}` AS DOUBLE) - ({m!r})) / ({s!r}) AS `{c}`" for c, m, s in zip(columns, means, scales)
-    )
-    others = "* EXCEPT (" + ", ".join(f"`{c}`" for c in columns) + ")"
-    return f"SELECT {others}, {exprs} FROM __THIS__"
-
-
 @dataclass
 class Moments:
     """Sufficient statistics of a linear fit over some rows."""
@@ -84,33 +72,68 @@ class Moments:
 
 def moments(df: DataFrame, columns: Sequence[str], label_col: str = LABEL) -> Moments:
     """Two aggregation passes over ``df``: means and deviations, then cross products."""
-    columns = list(columns)
-    p = len(columns)
-    first = df.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.avg(_x(label_col)).alias("my"),
-        *[F.avg(_x(c)).alias(f"m{i}") for i, c in enumerate(columns)],
-        *[F.stddev_pop(_x(c)).alias(f"s{i}") for i, c in enumerate(columns)],
-    ).collect()[0]
-    n = int(first["n"])
-    if n == 0:
+    found = moments_by(df, columns, F.lit(""), label_col)
+    if not found:
         raise ValueError("no rows to fit")
-    mean_x = np.array([first[f"m{i}"] for i in range(p)], dtype=float)
-    sd = np.array([first[f"s{i}"] or 0.0 for i in range(p)], dtype=float)
-    scale_x = np.where(sd > 0, sd, 1.0)
-    mean_y = float(first["my"])
-    z = [(_x(c) - F.lit(float(mean_x[i]))) / F.lit(float(scale_x[i])) for i, c in enumerate(columns)]
-    yc = _x(label_col) - F.lit(mean_y)
-    aggs = [F.sum(yc * yc).alias("yy")]
-    aggs += [F.sum(z[i] * yc).alias(f"zy{i}") for i in range(p)]
-    aggs += [F.sum(z[i] * z[j]).alias(f"zz{i}_{j}") for i in range(p) for j in range(i, p)]
-    second = df.agg(*aggs).collect()[0]
-    zz = np.zeros((p, p))
-    for i in range(p):
-        for j in range(i, p):
-            zz[i, j] = zz[j, i] = second[f"zz{i}_{j}"]
-    zy = np.array([second[f"zy{i}"] for i in range(p)], dtype=float)
-    return Moments(columns, n, mean_x, scale_x, mean_y, zz, zy, float(second["yy"]))
+    return found[""]
+
+
+def moments_by(df: DataFrame, columns: Sequence[str], key: Column, label_col: str = LABEL) -> dict[str, Moments]:
+    """The statistics of each group of rows, by the text of ``key``.
+
+    Each group costs one matrix on the driver, so groups must be few, such as months or areas.
+    The cross products are summed by partition with numpy and added up by Spark.
+    """
+    columns, p = list(columns), len(columns)
+    rows = df.select(key.cast("string").alias("key"), *(_x(c).alias(f"x{i}") for i, c in enumerate([*columns, label_col])))
+    stats = rows.groupBy("key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.array(*(F.avg(f"x{i}") for i in range(p + 1))).alias("mean"),
+        F.array(*(F.stddev_pop(f"x{i}") for i in range(p))).alias("deviation"),
+    )
+    groups = {}
+    for row in stats.collect():
+        deviation = np.array(row["deviation"], dtype=float)
+        groups[row["key"]] = int(row["n"]), np.array(row["mean"], dtype=float), np.where(deviation > 0, deviation, 1.0)
+    upper = np.triu_indices(p + 1)
+
+    def products(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums: dict[str, np.ndarray] = {}
+        for frame in frames:
+            values = frame.iloc[:, 1:].to_numpy(dtype=float)
+            for name, at in frame.groupby("key", dropna=False).indices.items():
+                name = None if pd.isna(name) else name
+                _, mean, scale = groups[name]
+                z = (values[at] - mean) / np.append(scale, 1.0)
+                sums[name] = sums.get(name, 0.0) + z.T @ z
+        yield pd.DataFrame({"key": [*sums], "products": [m[upper] for m in sums.values()]})
+
+    parts = rows.mapInPandas(products, "key string, products array<double>")
+    totals = parts.groupBy("key").agg(F.array(*(F.sum(F.col("products")[i]) for i in range(len(upper[0])))).alias("products"))
+    found = {}
+    for row in totals.collect():
+        n, mean, scale = groups[row["key"]]
+        whole = np.zeros((p + 1, p + 1))
+        whole[upper] = row["products"]
+        whole = whole + np.triu(whole, 1).T
+        found[row["key"]] = Moments(columns, n, mean[:p], scale, float(mean[p]), whole[:p, :p], whole[:p, p], float(whole[p, p]))
+    return found
+
+
+def pooled(parts: Sequence[Moments]) -> Moments:
+    """The statistics of the rows of several groups together."""
+    columns, n = parts[0].columns, sum(m.n for m in parts)
+    means = [np.append(m.mean_x, m.mean_y) for m in parts]
+    mean = sum(m.n * own for m, own in zip(parts, means)) / n
+    spread = 0.0
+    for m, own in zip(parts, means):
+        scale = np.append(m.scale_x, 1.0)
+        inner = np.block([[m.zz, m.zy[:, None]], [m.zy[None, :], np.array([[m.yy]])]])
+        spread = spread + inner * np.outer(scale, scale) + m.n * np.outer(own - mean, own - mean)
+    deviation = np.sqrt(np.diag(spread)[:-1] / n)
+    scale = np.where(deviation > 1e-12 * np.abs(mean[:-1]), deviation, 1.0)
+    whole = spread / np.outer(np.append(scale, 1.0), np.append(scale, 1.0))
+    return Moments(columns, n, mean[:-1], scale, float(mean[-1]), whole[:-1, :-1], whole[:-1, -1], float(whole[-1, -1]))
 
 
 @dataclass

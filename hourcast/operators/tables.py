@@ -132,11 +132,11 @@ def upsert_table(
     staging = f"{path.rstrip('/')}.__staging-{uuid.uuid4().hex[:12]}"
     merged.write.mode("overwrite").partitionBy(*partition_by).parquet(staging)
     write_partitions(read_typed(spark, staging, schema), path, partition_by)
-    _remove_own(spark, staging)
+    remove_own(spark, staging)
 
 
-def _remove_own(spark: SparkSession, path: str) -> None:
-    """Remove a staging folder this module created in the same call."""
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Remove a staging folder that the caller made in the same run."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

@@ -55,8 +55,12 @@ def calendar_table(periods: DataFrame, period_col: str = "period", tz: str = LOC
 
 def hours_of_readings(readings: DataFrame) -> DataFrame:
     """Every hour from the first to the last of the demand feed, from one column of it."""
-    stamp = parse_hour_stamp("period", strict=False)
-    span = readings.agg(F.min(stamp).alias("first"), F.max(stamp).alias("last")).where(F.col("first").isNotNull())
+    return hours_spanned(readings.select(parse_hour_stamp("period", strict=False).alias("period")))
+
+
+def hours_spanned(rows: DataFrame) -> DataFrame:
+    """Every hour from the first to the last ``period``."""
+    span = rows.agg(F.min("period").alias("first"), F.max("period").alias("last")).where(F.col("first").isNotNull())
     return span.select(F.explode(F.expr("sequence(first, last, interval 1 hour)")).alias("period"))
 
 
