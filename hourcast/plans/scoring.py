@@ -1,21 +1,28 @@
 """Scoring logged requests with each model's ``prod`` version.
 
 Requests are validated on the executors, valid ones are exploded into one
-row per instance (keeping request order), each row is resolved to the
-version its model's ``prod`` alias points at, and every (model, version)
-scores its own rows with the saved pipeline. The loop over models on the
-driver is bounded by the number of registered models, not by the data.
+row per instance (keeping request order), and each row is resolved to the
+version its model's ``prod`` alias points at. Saved trees then score the rows of
+all models in one pass. Models saved as pipelines score their own rows each; that
+loop is bounded by the number of registered models, not by the data.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hourcast.config import FEATURES
 from hourcast.functions.requests import typed_instances, validate_requests
-from hourcast.models import registry
+from hourcast.models import registry, saved_trees
 from hourcast.sources.tables import read_table
 
+SCORED_SCHEMA = "request_id bigint, received_at timestamp_ntz, model_name string, version string, pos int, prediction double"
+
 
 def request_checks(requests: DataFrame) -> DataFrame:
     """Validity, instance count and problems of every request row (retries checked separately)."""
@@ -50,11 +57,38 @@ def score_requests(requests: DataFrame, aliases: DataFrame, registry_dir: str, a
         rows = resolved.where((F.col("model_name") == name) & (F.col("version") == version))
         parts.append(model.transform(rows).select("request_id", "received_at", "model_name", "version", "pos", "prediction"))
     if not parts:
-        spark = requests.sparkSession
-        return spark.createDataFrame(
-            [], "request_id bigint, received_at timestamp_ntz, model_name string, version string, pos int, prediction double"
-        )
+        return requests.sparkSession.createDataFrame([], SCORED_SCHEMA)
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+def score_with_trees(requests: DataFrame, aliases: DataFrame, trees: DataFrame, alias: str = "prod") -> DataFrame:
+    """The columns of ``score_requests``, from saved trees and in one pass over the requests.
+
+    An instance whose model has no ``alias`` holder, or none with saved trees, has a NULL prediction.
+    """
+    versions = prod_versions(aliases, alias)
+    models = saved_trees.load_models(trees.join(versions, ["model_name", "version"], "left_semi"))
+    shared = requests.sparkSession.sparkContext.broadcast(models)
+    instances = typed_instances(validate_requests(requests)).join(F.broadcast(versions), "model_name", "left")
+    keys = ["request_id", "received_at", "model_name", "version", "pos"]
+    rows = instances.select(*keys, *(F.col(c).cast("double").alias(c) for c in FEATURES))
+
+    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            found = np.full(len(frame), np.nan)
+            for key, at in frame.groupby(["model_name", "version"]).indices.items():
+                if model := shared.value.get(key):
+                    found[at] = saved_trees.predict(model, frame[FEATURES].to_numpy(dtype=float)[at])
+            yield frame[keys].assign(prediction=found)
+
+    scored = rows.mapInPandas(score, SCORED_SCHEMA)
+    return scored.withColumn("prediction", F.nanvl("prediction", F.lit(None).cast("double")))
+
+
+def scored_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid logged instance with the prediction of its model's prod version."""
+    requests, aliases, trees = (read_table(spark, root, name) for name in ("score_requests", "model_aliases", "saved_trees"))
+    return score_with_trees(requests, aliases, trees)

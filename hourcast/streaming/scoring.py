@@ -11,28 +11,30 @@ than adding them twice.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.operators.tables import write_partitions
-from hourcast.plans.scoring import score_requests
+from hourcast.plans.scoring import score_with_trees
+from hourcast.session import new_run_dir
+from hourcast.sources.tables import read_table, table_path
 from hourcast.streaming.ingest import file_stream
 
 
 def run_scoring_stream(
     spark: SparkSession,
     requests_path: str,
-    aliases: DataFrame,
-    registry_dir: str,
+    score: Callable[[DataFrame], DataFrame],
     out_dir: str,
     max_files_per_trigger: int | None = None,
 ) -> str:
-    """Score every not-yet-consumed request file, append predictions, then stop."""
+    """Apply ``score`` to every not-yet-consumed request file, append predictions, then stop."""
     predictions_path = os.path.join(out_dir, "predictions")
 
     def score_batch(batch: DataFrame, batch_id: int) -> None:
-        scored = score_requests(batch, aliases, registry_dir).withColumn("batch_id", F.lit(batch_id))
+        scored = score(batch).withColumn("batch_id", F.lit(batch_id))
         write_partitions(scored, predictions_path, ["batch_id"])
 
     query = (
@@ -44,3 +46,13 @@ def run_scoring_stream(
     )
     query.awaitTermination()
     return predictions_path
+
+
+def scored_request_stream(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """All predictions for the request log read as a stream; each batch looks up the prod versions anew."""
+
+    def score(batch: DataFrame) -> DataFrame:
+        return score_with_trees(batch, read_table(spark, root, "model_aliases"), read_table(spark, root, "saved_trees"))
+
+    out = out_dir or new_run_dir(spark, "scoring-stream")
+    return spark.read.parquet(run_scoring_stream(spark, table_path(root, "score_requests"), score, out))
