@@ -88,7 +88,7 @@ def outlier_hours(
     """Hours whose demand is implausible for its series, with the reasons.
 
     Reasons: ``nonpositive`` (zero or negative load), ``spike`` (more than
-    ``spike_ratio`` times both neighbouring hours, or less than their mean
+    ``spike_ratio`` times both neighbouring hours, or less than either
     divided by it), and ``far_from_median`` (more than ``robust_z`` scaled
     median absolute deviations from the series' median). The median and MAD
     are per-series approximate percentiles, which aggregate partially and
@@ -113,16 +113,9 @@ def outlier_hours(
         prev_v.alias("prev_v"),
         next_v.alias("next_v"),
     )
-    neighbours = (F.col("prev_v") + F.col("next_v")) / 2
-    spike = (
-        F.col("prev_v").isNotNull()
-        & F.col("next_v").isNotNull()
-        & (neighbours > 0)
-        & (
-            ((v > spike_ratio * F.col("prev_v")) & (v > spike_ratio * F.col("next_v")))
-            | ((v > 0) & (v * spike_ratio < neighbours))
-        )
-    )
+    least, most = F.least("prev_v", "next_v"), F.greatest("prev_v", "next_v")
+    both = F.col("prev_v").isNotNull() & F.col("next_v").isNotNull() & (most > 0)
+    spike = both & ((v > spike_ratio * most) | ((v > 0) & (v * spike_ratio < least)))
     far = (F.col("mad") > 0) & (F.abs(v - F.col("med")) > robust_z * 1.4826 * F.col("mad"))
     reasons = F.array_compact(
         F.array(

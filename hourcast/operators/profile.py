@@ -80,7 +80,8 @@ def profile(df: DataFrame, approx_distinct: bool = False, rsd: float = 0.01) ->
             F.max(c).cast("string").alias(f"hi{i}"),
         ]
         if _is_numeric(f.dataType):
-            aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c).alias(f"s{i}")]
+            least = df.agg(F.min(c).cast("double")).scalar()  # large ids of a narrow range would lose digits
+            aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c.cast("double") - least).alias(f"s{i}")]
     row = df.agg(*aggs)
     entries = []
     for i, f in enumerate(fields):

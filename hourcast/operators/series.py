@@ -22,21 +22,18 @@ def daily_mean(
     """Daily means on UTC days, every day from each series' first to last date.
 
     A day without values keeps its row with ``mean_mwh`` NULL and ``n_hours``
-    0: the day spine comes from each series' date range and the means join to
-    it, since a plain ``groupBy`` would drop empty days.
+    0: each day found also stands for the empty days up to the next one.
     """
     keys = list(keys)
-    day = F.to_date(F.col(period_col))
-    daily = df.groupBy(*keys, day.alias("day")).agg(
+    found = df.groupBy(*keys, F.to_date(F.col(period_col)).alias("first")).agg(
         F.avg(value_col).alias("mean_mwh"), F.count(value_col).alias("n_hours")
     )
-    spine = (
-        df.groupBy(*keys)
-        .agg(F.min(day).alias("d0"), F.max(day).alias("d1"))
-        .select(*keys, F.explode(F.sequence("d0", "d1", F.expr("INTERVAL 1 DAY"))).alias("day"))
-    )
-    return spine.join(daily, [*keys, "day"], "left").select(
-        *keys, "day", "mean_mwh", F.coalesce(F.col("n_hours"), F.lit(0)).cast("bigint").alias("n_hours")
+    following = F.lead("first").over(Window.partitionBy(*keys).orderBy("first"))
+    last = F.coalesce(F.date_sub(following, 1), F.col("first"))
+    days = found.withColumn("last", last).withColumn("day", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 DAY"))))
+    own = F.col("day") == F.col("first")
+    return days.select(
+        *keys, "day", F.when(own, F.col("mean_mwh")).alias("mean_mwh"), F.when(own, F.col("n_hours")).otherwise(F.lit(0).cast("bigint")).alias("n_hours")
     )
 
 
@@ -44,20 +41,23 @@ def daily_peak_markers(daily: DataFrame, markers: DataFrame, keys: Sequence[str]
     """Each series' highest daily mean beside its daily mean on every marked date.
 
     The marker table is a handful of labelled dates; it enters as a scalar
-    subquery (one small array evaluated once), so each series row simply
-    expands to its marker rows without a join of the two tables.
+    subquery (one small array evaluated once), so one aggregation keeps the
+    peak and the marked days of each series, and no tables are joined.
     """
     keys = list(keys)
     marker_list = markers.select(
         F.array_sort(F.collect_list(F.struct(F.col("marker_date"), F.col("label"))))
     ).scalar()
-    peaks = daily.groupBy(*keys).agg(F.max("mean_mwh").alias("peak_mwh"))
-    per_marker = peaks.select(*keys, "peak_mwh", F.explode(marker_list).alias("m")).select(
-        *keys, F.col("m.marker_date").alias("marker_date"), F.col("m.label").alias("label"), "peak_mwh"
+    marked = daily.withColumn("markers", marker_list)
+    is_marked = F.exists("markers", lambda m: m["marker_date"] == F.col("day"))
+    series = marked.withColumn("is_marked", is_marked).groupBy(*keys).agg(
+        F.max("mean_mwh").alias("peak_mwh"),
+        F.collect_list(F.when(F.col("is_marked"), F.struct("day", "mean_mwh"))).alias("days"),
     )
-    day_means = daily.select(*keys, F.col("day").alias("marker_date"), F.col("mean_mwh").alias("day_mean_mwh"))
-    return per_marker.join(day_means, [*keys, "marker_date"], "left").select(
-        *keys, "marker_date", "label", "day_mean_mwh", "peak_mwh"
+    each = series.withColumn("m", F.explode(marker_list))
+    own = F.filter("days", lambda d: d["day"] == F.col("m.marker_date"))
+    return each.select(
+        *keys, F.col("m.marker_date").alias("marker_date"), F.col("m.label").alias("label"), F.try_element_at(own, F.lit(1))["mean_mwh"].alias("day_mean_mwh"), "peak_mwh"
     )
 
 

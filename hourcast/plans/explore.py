@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from hourcast.config import DEMAND_TYPE_NAME
 from hourcast.operators import feed_quality, profile, series
 from hourcast.plans.staging import staged_demand, typed_demand_records
+from hourcast.session import stored
 from hourcast.sources.tables import read_table
 
 
@@ -82,7 +83,7 @@ def pull_delays(spark: SparkSession, root: str) -> DataFrame:
 
 def implausible_hours(spark: SparkSession, root: str) -> DataFrame:
     """Staged demand hours flagged as spikes, zeros, negatives or far from the series median."""
-    return feed_quality.outlier_hours(staged_demand(spark, root))
+    return feed_quality.outlier_hours(stored(staged_demand(spark, root), "staged-demand"))
 
 
 def eda_overview(spark: SparkSession, root: str) -> DataFrame:
@@ -119,7 +120,7 @@ def eda_overview(spark: SparkSession, root: str) -> DataFrame:
         F.col("n_distinct").cast("double").alias("value"),
         F.when(F.col("is_constant"), F.lit("constant")).otherwise(F.lit("varies")).alias("detail"),
     )
-    daily = series.daily_mean(staged_demand(spark, root))
+    daily = stored(series.daily_mean(staged_demand(spark, root)), "daily-means")
     daily_summary = daily.groupBy("subba").agg(
         F.count(F.lit(1)).cast("double").alias("n_days"), F.count_if(F.col("mean_mwh").isNull()).cast("double").alias("n_empty")
     ).select(

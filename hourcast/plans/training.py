@@ -26,7 +26,7 @@ from hourcast.models.metrics import regression_metrics
 from hourcast.operators import ranking
 from hourcast.operators.tables import write_partitions
 from hourcast.plans import features as feat
-from hourcast.session import new_run_dir
+from hourcast.session import new_run_dir, stored
 from hourcast.sources.tables import read_table
 
 MODEL_NAME = "load_forecast"
@@ -92,9 +92,7 @@ def prepare_splits(features: DataFrame) -> Splits:
     The rows are written to a folder of this run, which every fit then reads: a cache would
     answer for later runs too, after the tables have changed.
     """
-    path = new_run_dir(features.sparkSession, "training-rows")
-    feat.usable_rows(feat.split_features(features, nested=True)).write.parquet(path)
-    return Splits(features.sparkSession.read.parquet(path))
+    return Splits(stored(feat.usable_rows(feat.split_features(features, nested=True)), "training-rows"))
 
 
 def splits_from_tables(spark: SparkSession, root: str) -> Splits:
