@@ -10,6 +10,7 @@ table; aliases (``prod``, ``staging``) live in an alias table.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer
@@ -67,7 +68,8 @@ def append_runs(spark: SparkSession, path: str, rows: list[dict]) -> DataFrame:
     return spark.read.schema(RUNS_SCHEMA).parquet(path)
 
 
-def next_version(runs: DataFrame, model_name: str) -> int:
-    """One more than the highest numeric version recorded for ``model_name``."""
-    top = runs.where(F.col("model_name") == model_name).agg(F.max(F.col("version").try_cast("bigint"))).collect()[0][0]
-    return int(top or 0) + 1
+def last_versions(*tables: DataFrame) -> dict[str, int]:
+    """The highest numeric version of each model that the run and alias tables name."""
+    held = reduce(DataFrame.union, (table.select("model_name", "version") for table in tables))
+    top = held.groupBy("model_name").agg(F.max(F.col("version").try_cast("bigint")).alias("version"))
+    return {row["model_name"]: row["version"] or 0 for row in top.collect()}

@@ -17,10 +17,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import GBTRegressor, RandomForestRegressor
-from pyspark.sql import DataFrame
 
 from hourcast.config import FEATURES, LABEL
 
@@ -88,7 +87,3 @@ def boosted_pipeline(
         seed=seed,
     )
     return Pipeline(stages=[_to_double(columns), _assembler(columns), gbt, _drop_inputs(columns)])
-
-
-def fit(pipeline: Pipeline, train: DataFrame) -> PipelineModel:
-    return pipeline.fit(train)

@@ -21,11 +21,3 @@ def latest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -
     rest = [c for c in df.columns if c not in keys]
     winner = F.max_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in version]))
     return df.groupBy(*keys).agg(winner.alias("__w")).select(*keys, *[F.col("__w")[c].alias(c) for c in rest])
-
-
-def earliest_per_key(df: DataFrame, keys: Sequence[str], version: Sequence[str]) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``version`` tuple, whole."""
-    keys = list(keys)
-    rest = [c for c in df.columns if c not in keys]
-    winner = F.min_by(F.struct(*[F.col(c) for c in rest]), F.struct(*[F.col(c) for c in version]))
-    return df.groupBy(*keys).agg(winner.alias("__w")).select(*keys, *[F.col("__w")[c].alias(c) for c in rest])

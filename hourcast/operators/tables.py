@@ -9,7 +9,6 @@ the table format supports ``MERGE INTO`` (Delta, Iceberg), use that instead.
 
 from __future__ import annotations
 
-import os
 import uuid
 from collections.abc import Sequence
 

@@ -11,7 +11,6 @@ from hourcast.functions.timezones import utc_to_local
 from hourcast.functions.weather import degree_hours, precipitation_flags
 from hourcast.models.metrics import regression_metrics
 from hourcast.operators import windows
-from hourcast.operators.tables import read_typed
 from hourcast.plans import features as feat
 from hourcast.plans.staging import staged_demand, staged_weather
 from hourcast.session import new_run_dir
@@ -119,10 +118,6 @@ def warm_rows(spark: SparkSession, root: str, report_path: str | None = None) ->
     return feat.drop_warmup(rows).select("subba", "period", LABEL)
 
 
-def warmup_losses(spark: SparkSession, root: str) -> DataFrame:
-    """Rows each series loses to the warm-up drop."""
-    return feat.warmup_report(feat.features_from_tables(spark, root))
-
 
 def model_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Label and the 18 significant inputs as an array, per series and hour."""
@@ -145,10 +140,6 @@ def tuning_split(spark: SparkSession, root: str, report_path: str | None = None)
     return split
 
 
-def tuning_split_sizes(spark: SparkSession, root: str) -> DataFrame:
-    """Train, test, tune-train and tune-validation sizes per series."""
-    return windows.split_sizes(feat.split_features(feat.features_from_tables(spark, root), nested=True))
-
 
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every model input with demand over warm rows of all series.

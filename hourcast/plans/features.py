@@ -19,10 +19,10 @@ from hourcast.functions.calendar import calendar_parts, cyclical_encoding, holid
 from hourcast.functions.text import parse_hour_stamp
 from hourcast.functions.timezones import utc_to_local
 from hourcast.functions.weather import degree_hours, precipitation_flags
-from hourcast.operators.tables import month_of, read_typed, write_partitions
+from hourcast.operators.tables import month_of, read_typed, table_exists, write_partitions
 from hourcast.operators.windows import chronological_split, lag_features, nested_split, rolling_means
 from hourcast.plans.staging import MEASURES, staged_demand, staged_weather
-from hourcast.session import new_run_dir
+from hourcast.session import new_run_dir, stored
 from hourcast.sources.tables import read_table
 
 FEATURE_TABLE_COLUMNS = ["subba", "period", LABEL, *FEATURES]
@@ -185,12 +185,21 @@ FEATURE_TABLE_SCHEMA = T.StructType(
 def write_feature_table(features: DataFrame, path: str) -> DataFrame:
     """Write feature rows partitioned by ``period_month`` (first day of the UTC month).
 
-    Only the months present in ``features`` are replaced; writing the same
-    rows twice leaves the same table. Returns the table read back.
+    Of a table that exists, only months whose rows differ from the new ones are
+    replaced; months without new rows stay. Returns the table read back.
     """
+    spark = features.sparkSession
     rows = features.withColumn("period_month", month_of("period"))
+    if table_exists(spark, path):
+        rows = stored(rows, "new-features")
+        # a row's hash tells versions apart, so months are compared without moving whole rows
+        old, new = (
+            df.groupBy("period_month").agg(F.count(F.lit(1)).alias("n"), F.sum(F.xxhash64(*FEATURE_TABLE_COLUMNS).cast("decimal(38,0)")).alias("rows"))
+            for df in (read_typed(spark, path, FEATURE_TABLE_SCHEMA), rows)
+        )
+        changed = [row["period_month"] for row in new.exceptAll(old).collect()]
+        rows = rows.where(F.col("period_month").isin(changed))
     write_partitions(rows, path, ["period_month"])
-    spark = features.sparkSession
     return read_typed(spark, path, FEATURE_TABLE_SCHEMA)
 
 

@@ -16,7 +16,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -172,7 +172,7 @@ def tune(
 
     Elastic-net trials share one pass of cross products over tune-train, so
     all of them cost one aggregation; tree and kernel trials each fit on the
-    cached rows. A failed trial is recorded with a NULL MAPE.
+    stored rows.
     """
     tune_train, tune_val = splits.part("tune_train"), splits.part("tune_val")
     out = []
@@ -181,16 +181,13 @@ def tune(
         count = n_trials[family] if isinstance(n_trials, dict) else n_trials
         for trial_id, p in enumerate(sample_params(family, count, seed, spaces)):
             start = time.perf_counter()
-            try:
-                if family == "elastic_net":
-                    en_moments = en_moments or linear.moments(tune_train, FEATURES)
-                    model = linear.fit_elastic_net(en_moments, p["alpha"], p["l1_ratio"])
-                else:
-                    model = fit_family(family, tune_train, _typed(family, p))
-                fit_time = time.perf_counter() - start
-                score = _mape(model, tune_val)
-            except Exception:
-                fit_time, score = time.perf_counter() - start, None
+            if family == "elastic_net":
+                en_moments = en_moments or linear.moments(tune_train, FEATURES)
+                model = linear.fit_elastic_net(en_moments, p["alpha"], p["l1_ratio"])
+            else:
+                model = fit_family(family, tune_train, _typed(family, p))
+            fit_time = time.perf_counter() - start
+            score = _mape(model, tune_val)
             out.append({"family": family, "trial_id": trial_id, "params": p, "val_mape": score, "fit_time_sec": fit_time})
     return out
 
@@ -224,7 +221,7 @@ def evaluate(
     """
     registry_dir = registry_dir or new_run_dir(spark, "registry")
     runs_path = runs_path or new_run_dir(spark, "model-runs")
-    started_at = started_at or dt.datetime(2026, 8, 12)
+    started_at = started_at or dt.datetime.now(dt.UTC).replace(tzinfo=None)
     rows = []
     version = first_version
     plan = [("linear_regression", None)] + [(f, p) for f, p in params_by_family.items()]
@@ -339,8 +336,9 @@ def train_and_promote(spark: SparkSession, root: str, model_name: str = MODEL_NA
     """
     splits = splits_from_tables(spark, root)
     trials = tune(splits)
-    runs = evaluate(spark, splits, best_params(trials), model_name=model_name)
     aliases = read_table(spark, root, "model_aliases")
+    last = registry.last_versions(read_table(spark, root, "model_runs"), aliases).get(model_name, 0)
+    runs = evaluate(spark, splits, best_params(trials), model_name=model_name, first_version=last + 1)
     decisions = ranking.promotion_decisions(runs, aliases)
     updated = ranking.updated_aliases(aliases, decisions, runs)
     write_partitions(updated, new_run_dir(spark, "model-aliases"), ["alias"])
@@ -365,8 +363,6 @@ def linear_attribution(spark: SparkSession, root: str) -> DataFrame:
     row = splits.test.select(*phis).agg(*[F.avg(f"a{i}").alias(f"a{i}") for i in range(len(FEATURES))])
     entries = [F.struct(F.lit(c).alias("feature"), F.col(f"a{i}").alias("mean_abs_attribution")) for i, c in enumerate(FEATURES)]
     ranked = row.select(F.explode(F.array(*entries)).alias("e")).select("e.*")
-    from pyspark.sql import Window
-
     return ranked.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("mean_abs_attribution").desc(), F.col("feature"))).cast("int")
     ).withColumn("method", F.lit("linear_exact"))

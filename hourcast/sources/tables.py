@@ -34,17 +34,6 @@ DEMAND_TABLE_SCHEMA = T.StructType(
     ]
 )
 
-WEATHER_TABLE_SCHEMA = T.StructType(
-    [
-        T.StructField("point_id", T.LongType()),
-        T.StructField("period", T.TimestampNTZType()),
-        T.StructField("temperature_2m", T.DoubleType()),
-        T.StructField("precipitation", T.DoubleType()),
-        T.StructField("rain", T.DoubleType()),
-        T.StructField("snowfall", T.DoubleType()),
-    ]
-)
-
 
 def table_path(root: str, name: str) -> str:
     return os.path.join(root, f"{name}.parquet")

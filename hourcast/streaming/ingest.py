@@ -20,7 +20,6 @@ from pyspark.sql import DataFrame, SparkSession
 from hourcast.operators.tables import read_typed
 from hourcast.plans.ingest import (
     INGESTED_DEMAND_SCHEMA,
-    INGESTED_WEATHER_SCHEMA,
     apply_demand_pages,
     apply_weather_payloads,
 )

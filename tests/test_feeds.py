@@ -6,7 +6,6 @@ import datetime as dt
 import json
 import os
 
-from pyspark.sql import functions as F
 
 from hourcast.config import FEATURES
 from hourcast.functions.requests import typed_instances, validate_requests
