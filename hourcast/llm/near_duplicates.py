@@ -84,8 +84,11 @@ def _band_hashes(bands: int, rows: int) -> Callable[[Iterator[pa.RecordBatch]],
     return hashes
 
 
-def _linked_pairs(texts: pa.Array, sides: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs of similar texts by their full shingle sets: all pairs, or with two sides those between them."""
+def _linked_pairs(texts: pa.Array, sides: np.ndarray, between: bool) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of similar texts by their full shingle sets: all pairs, or only those between the two sides."""
+    rows, others = np.flatnonzero(sides == 0), np.flatnonzero(sides == int(between))
+    if not len(rows) or not len(others):
+        return rows[:0], others[:0]
     found, bounds = shingle_hashes(texts)
     owner = np.repeat(np.arange(len(texts)), np.diff(bounds))
     order = np.lexsort((owner, found))
@@ -99,7 +102,6 @@ def _linked_pairs(texts: pa.Array, sides: np.ndarray) -> tuple[np.ndarray, np.nd
     owner, column = owner[shared], column[shared]
     column = np.cumsum(np.concatenate([[0], column[1:] != column[:-1]]))[: len(column)]
     width = int(column[-1]) + 1 if len(column) else 0
-    rows, others = np.flatnonzero(sides == 0), np.flatnonzero(sides == sides.max())
     common = np.zeros((len(rows), len(others)), dtype=np.float32)
     for start in range(0, width, _COLUMNS_AT_ONCE):
         a, b = np.searchsorted(column, [start, start + _COLUMNS_AT_ONCE])
@@ -109,7 +111,7 @@ def _linked_pairs(texts: pa.Array, sides: np.ndarray) -> tuple[np.ndarray, np.nd
     union = sizes[rows][:, None] + sizes[others][None, :] - common
     left, right = np.nonzero((common >= SIMILARITY * union - 1e-4) & (common > 0))
     left, right = rows[left], others[right]
-    if not sides.any():
+    if not between:
         left, right = left[left < right], right[left < right]
     return left, right
 
@@ -119,9 +121,9 @@ def _compare(key: tuple[pa.Scalar, ...], table: pa.Table) -> pa.Table:
 
     A pair that also meets at a smaller centre is counted there.
     """
-    centre, table = key[0].as_py(), table.combine_chunks()
+    (centre, first, second), table = (part.as_py() for part in key), table.combine_chunks()
     nodes, copies = table["node"].to_numpy(), table["copies"].to_numpy()
-    left, right = _linked_pairs(table["text"].combine_chunks(), table["side"].to_numpy())
+    left, right = _linked_pairs(table["text"].combine_chunks(), table["side"].to_numpy(), first != second)
     centres = table["centres"].combine_chunks()
     sizes = np.diff(centres.offsets.to_numpy())
     known = np.full((len(nodes), int(sizes.max())), centre)

@@ -54,6 +54,19 @@ def test_classes_and_links_equal_those_of_all_pairs(spark, monkeypatch, block_ro
     assert sorted(tuple(r) for r in found) == expected(docs)
 
 
+def test_groups_of_few_long_texts_count_each_link_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_WORDS", 150)
+    monkeypatch.setattr(near_duplicates, "RECALL", 1 - 1e-9)
+    draw = random.Random(5)
+    texts = []
+    for size in [2] * 20 + [3] * 10 + [5] * 10:
+        base = ["".join(draw.choice("abcdefgh") for _ in range(4)) for _ in range(120)]
+        texts += [" ".join([*base, f"end{'abcde'[k]}"]) for k in range(size)]
+    docs = list(enumerate(texts))
+    found = near_duplicates.near_duplicate_classes(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in found.select("doc_id", "class_id", "n_links").collect()) == expected(docs)
+
+
 def test_an_empty_table(spark):
     assert near_duplicates.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
