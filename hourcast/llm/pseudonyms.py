@@ -3,7 +3,8 @@
 A value found in a text, such as a card number, is read as a number below the count of all
 values of its format and moved by a keyed Feistel permutation of that range. Equal values
 get equal pseudonyms in all documents, different values different ones, and only the key
-leads back. A card number whose check digit is right keeps a right one.
+leads back. Each value ends where its format ends, so values side by side stay apart.
+Card numbers need a right check digit and keep one.
 
 Odd input: a null text stays null, an empty one empty. Repeated rows give equal results.
 Extra columns are kept, save those named like a result column. An empty table gives no
@@ -24,14 +25,49 @@ from pyspark.sql import DataFrame
 _ROUNDS = 8
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+#: Characters of an account number by country.
+_ACCOUNT_SIZES = {
+    15: "NO", 16: "BE", 18: "DK FI FO GL NL", 19: "MK SI", 20: "AT BA EE KZ LT LU XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HU LB PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU", 31: "MT SC", 32: "LC",
+}
+#: Digits of a phone number after the country code, where the country has one length.
+_PHONE_SIZES = {8: "45 47 65 852", 9: "27 33 34 41 48 61 351 420 421", 10: "1 7 44 52 57 63 90 91 92", 11: "86"}
+_ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
+_DATE = r"(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./](?:0\d|1[0-2])[./](?:19|20)\d\d)(?!\d)"
+_CARD = r"(?:\d{13,19}|(?:\d{4} ){3}\d{4}|(?:\d{4}-){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\dA-Za-z])"
+_ACCOUNT = "|".join(
+    [rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])" for size, codes in _ACCOUNT_SIZES.items()]
+    + [r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"]
+)
+_NEXT = rf"{_ADDRESS}|{_DATE}|{_CARD}|\(?\d{{3}}\)? ?-?\d{{2,3}}-\d{{4}}|0\d{{2,4}}[ /]\d{{4}}|0\d(?: \d\d){{4}}|\d{{8}}"
+_PHONE = "|".join(
+    [rf"\+(?:{codes.replace(' ', '|')})(?: ?\(0\))?(?:[ ()./-]{{0,2}}\d){{{size}}}(?![\dA-Za-z]|\.\d)" for size, codes in _PHONE_SIZES.items()]
+    + [
+        form + r"(?![\dA-Za-z]|\.\d)"
+        for form in (
+            # other countries: up to the next value
+            rf"\+[1-9](?:(?:(?! (?:{_NEXT}))[ ()/-]{{1,2}})?\d){{7,14}}",
+            r"(?:1[ .-])?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}",
+            r"0\d(?:[ .-]\d\d){4}",
+            r"\(?0\d\d\)?[ -]\d{4}[ -]\d{4}",
+            r"\(?0\d{3}\)?[ -]\d{3}[ -]\d{4}",
+            r"\(?0\d{4}\)?[ -]\d{3}[ -]\d{3}",
+            r"\(?0\d{2,4}\)?[ /-]{1,3}\d{5,9}",
+            r"[6-9]\d\d[ -]\d{3}[ -]\d{3}",
+            r"[89]\d[ -]\d{3}[ -]\d\d[ -]\d\d",
+            r"\d{3}-\d\d-\d{4}",  # social security
+            r"\d{8,12}",
+        )
+    ]
+)
 _VALUE = re.compile(
     r"(?P<email>[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
-    r"|(?<![\d.])(?P<address>\d{1,3}(?:\.\d{1,3}){3})(?![\d]|\.\d)"
-    r"|(?<!\d)(?P<date>(?:19|20)\d\d-\d\d-\d\d|\d\d[./](?:0\d|1[0-2])[./](?:19|20)\d\d)(?!\d)"
-    r"|(?<![\dA-Za-z])(?P<account>[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?)(?![A-Za-z0-9])"
-    r"|(?<![\dA-Za-z])(?P<number>\+?\(?\d(?:[ ()/-]{0,2}\d){7,18})(?![\dA-Za-z])",
+    rf"|(?<![\d.])(?P<address>{_ADDRESS})|(?<!\d)(?P<date>{_DATE})"
+    rf"|(?<![\dA-Za-z])(?=[+(\d]|[A-Z]{{2}}\d)(?:(?P<account>{_ACCOUNT})|(?P<card>{_CARD})|(?<!\d\.)(?P<phone>{_PHONE}))",
     re.ASCII,
 )
+_LONG_CARD = re.compile(r"(?:\d{4}[ -]){4}\d{1,3}(?![\dA-Za-z])", re.ASCII)
 
 
 def permuted(value: int, size: int, key: bytes, back: bool = False) -> int:
@@ -105,35 +141,41 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
         moved = iter(f"{compact[:2]}{check:02}{body}")
         return "".join(c if c == " " else next(moved) for c in value)
     digits = re.sub(r"\D", "", value)
-    if len(digits) >= 13:
-        off = (int(digits[-1]) - check_digit(digits[:-1])) % 10
+    if kind == "card":
+        if int(digits[-1]) != check_digit(digits[:-1]):
+            return None
         body = _permuted_text(digits[:-1], key)
-        new = f"{body}{(check_digit(body) + off) % 10}"
+        new = f"{body}{check_digit(body)}"
     else:
         new = _permuted_text(digits, key)
     moved = iter(new)
     return "".join(next(moved) if c in _DIGITS else c for c in value)
 
 
+def replaced(text: str, key: bytes) -> tuple[str, int]:
+    """The text with pseudonyms, and their number. Inside what isn't a valid value the search goes on."""
+    parts, done, at, found = [], 0, 0, 0
+    while m := _VALUE.search(text, at):
+        new = pseudonym(m.lastgroup, m[0], key)
+        if new is None and m.lastgroup == "card" and (longer := _LONG_CARD.match(text, m.start())):
+            m, new = longer, pseudonym("card", longer[0], key)
+        if new is None:
+            at = m.start() + 1
+            continue
+        parts += [text[done : m.start()], new]
+        done = at = m.end()
+        found += 1
+    return "".join([*parts, text[done:]]), found
+
+
 def _replace(key: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     has_value = re.compile(r"@|\d[ ()./-]{0,2}\d", re.ASCII)
 
     def replace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, counts = [], []
-            for text in batch["text"].to_pylist():
-                found = 0
-
-                def moved(m: re.Match) -> str:
-                    nonlocal found
-                    new = pseudonym(m.lastgroup, m[0], key)
-                    found += new is not None
-                    return m[0] if new is None else new
-
-                texts.append(_VALUE.sub(moved, text) if text and has_value.search(text) else text)
-                counts.append(found)
+            found = [replaced(text, key) if text and has_value.search(text) else (text, 0) for text in batch["text"].to_pylist()]
             columns = {name: batch[name] for name in batch.schema.names}
-            columns |= {"text": pa.array(texts, pa.string()), "n_pseudonyms": pa.array(counts, pa.int64())}
+            columns |= {"text": pa.array([text for text, _ in found], pa.string()), "n_pseudonyms": pa.array([n for _, n in found], pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
 
     return replace

@@ -49,6 +49,19 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "@mail.example.com, 300.1.1.1 " in new
 
 
+def test_values_side_by_side_are_told_apart():
+    """The personal values are made up for the test."""
+    values = ["+1 (826) 555-4081", "190.137.223.204", "4111 1111 1111 1111", "5500005555555559", "1980-02-29", "+49 30 1234567", "020 7946 0958"]
+    values += ["DE89 3704 0044 0532 0130 00", "ann@mail.example.com", "+33 1 23 45 67 89", "(826) 555-4081", "123-45-6789"]
+    alone = {value: pseudonyms.replaced(value, b"key") for value in values}
+    assert all(count == 1 and new != value for value, (new, count) in alone.items())
+    for one in values:
+        for other in values:
+            assert pseudonyms.replaced(f"{one} {other}", b"key") == (f"{alone[one][0]} {alone[other][0]}", 2)
+    for text in ("4111 1111 1111 1112", "4111111111111112", "from 1980-1990", "300.1.1.1"):
+        assert pseudonyms.replaced(text, b"key") == (text, 0)
+
+
 def longest_match(word, pieces):
     tokens = 0
     while word:
