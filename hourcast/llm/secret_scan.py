@@ -2,7 +2,8 @@
 
 Three patterns find assignments of credentials, access key ids and long hexadecimal
 strings. Every other run of ``MIN_LENGTH`` or more key characters is put to tests: its
-encoding is inferred (hexadecimal, base 32 or base 64), then it must pass as random by a
+encoding is inferred (the narrowest of hexadecimal, base 32, letters of one case with
+digits, base 62 and base 64 that holds it), then it must pass as random by a
 chi-squared test of uniform characters, a runs test and a test of serial correlation.
 
 Short words pass such tests by chance. So each string that passes also gets the
@@ -43,7 +44,11 @@ _KEY_BYTE = np.array([chr(c).isalnum() and c < 128 or c in b"+/_-" for c in rang
 _ENCODINGS = (
     ("0123456789abcdef", 1 / 6),
     ("0123456789ABCDEF", 1 / 6),
+    ("abcdefghijklmnopqrstuvwxyz234567", 0.065),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZ234567", 0.065),
+    ("abcdefghijklmnopqrstuvwxyz0123456789", 0.065),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", 0.065),
+    ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789", 0.065),
     ("ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/", 0.065),
 )
 
