@@ -45,6 +45,8 @@ _ASIDE_NAMES = re.compile(
     r"|aside|widget|related|share|social|comments?|respond|replies|newsletter|subscribe|login|search)(?:$|[\s_-])",
     re.IGNORECASE,
 )
+#: Names that tell how a page is laid out, not what stands in the element.
+_LAYOUT_NAMES = re.compile(r"(?<!\S)(?:(?:has|no|with|without)[_-]\S+|\S+[_-](?:open|closed|collapsed|left|right|visible|hidden|enabled|disabled))(?!\S)", re.IGNORECASE)
 
 
 def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -128,29 +130,37 @@ def align(one: list, other: list) -> list:
     return [one[0], one[1] | other[1], one[2] | other[2], one[3] + other[3], _folded(children)]
 
 
-def _aside(label: str) -> bool:
+def _aside(label: str, named: bool = True) -> bool:
+    """Whether an element is a menu, form or the like by its tag or, if ``named``, by its names."""
     tag, _, names = label.partition(" ")
-    return tag in _ASIDE_TAGS or bool(_ASIDE_NAMES.search(names))
+    if tag in _ASIDE_TAGS:
+        return True
+    return named and tag not in ("html", "body", "main") and bool(_ASIDE_NAMES.search(_LAYOUT_NAMES.sub("", names)))
 
 
 def article_label(wrapper: list) -> str:
-    """Label of the element in which the article of the wrapper's pages stands."""
+    """Label of the element in which the article of the wrapper's pages stands.
 
-    def walk(node: list) -> Iterator[list]:
+    Names such as ``sidebar`` count against an element only while there is text outside such elements.
+    """
+
+    def walk(node: list, named: bool) -> Iterator[list]:
         for child in node[4]:
-            if not _aside(child[0]):
+            if not _aside(child[0], named):
                 yield child
-                yield from walk(child)
-
-    def size(node: list) -> int:
-        return node[3] + sum(size(child) for child in node[4] if not _aside(child[0]))
-
-    for tag in ("article", "main"):
-        if found := [node for node in walk(wrapper) if node[0].partition(" ")[0] == tag]:
-            return max(found, key=size)[0]
-    node = wrapper
-    while inner := [child for child in node[4] if not _aside(child[0]) and not child[2] and 2 * size(child) > size(node)]:
-        node = max(inner, key=size)
+                yield from walk(child, named)
+
+    def size(node: list, named: bool = True) -> int:
+        return node[3] + sum(size(child, named) for child in node[4] if not _aside(child[0], named))
+
+    for named in (True, False):
+        for tag in ("article", "main"):
+            found = [node for node in walk(wrapper, named) if node[0].partition(" ")[0] == tag]
+            if found and size(best := max(found, key=size), False):
+                return best[0]
+    named, node = size(wrapper) > 0, wrapper
+    while inner := [c for c in node[4] if not _aside(c[0], named) and not c[2] and 2 * size(c, named) > size(node, named)]:
+        node = max(inner, key=lambda child: size(child, named))
     return node[0]
 
 
@@ -169,16 +179,21 @@ def main_text(page: str, article: str) -> str:
     if article and all(place(path) < 0 for path, _ in found):
         own = article_label(form(page))
         return main_text(page, own) if own != article else ""
-    texts = []
-    for path, raw in found:
-        start = place(path) if article else 0
-        if start < 0 or any(_aside(label) for label in path[:start]):
-            continue
-        if any(_aside(label) and label != "header" for label in path[start + 1 if article else 0 :]):
-            continue
-        if text := " ".join(html.unescape(raw).split()):
-            texts.append(text)
-    return "\n\n".join(texts)
+
+    def texts(around: bool, inside: bool) -> list[str]:
+        """The texts of the article, with names of elements around and inside it counting or not."""
+        kept = []
+        for path, raw in found:
+            start = place(path) if article else 0
+            if start < 0 or any(_aside(label, around) for label in path[:start]):
+                continue
+            if any(_aside(label, inside) and label != "header" for label in path[start + 1 if article else 0 :]):
+                continue
+            if text := " ".join(html.unescape(raw).split()):
+                kept.append(text)
+        return kept
+
+    return "\n\n".join(texts(True, True) or texts(False, True) or texts(False, False))
 
 
 def _fold(frame: pd.DataFrame) -> pd.DataFrame:

@@ -28,6 +28,14 @@ def test_articles(spark, tag):
     assert wrappers.extract_articles(table.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("tag", ["article", "main", "div"])
+@pytest.mark.parametrize("around", ['body class="{}"', 'div class="{}"'])
+@pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "nav-open", "content-sidebar-wrap"])
+def test_names_of_the_layout_hide_no_article(tag, around, name):
+    page = f"<{around.format(name)}><nav>no</nav><{tag}><h1>Tea</h1><p>One two</p><p>Three</p><div class='comments'>no</div></{tag}><footer>no</footer></{around[:4].strip()}>"
+    assert wrappers.main_text(page, wrappers.article_label(wrappers.form(page))) == "Tea\n\nOne two\n\nThree"
+
+
 def test_permutations_are_bijections_with_an_inverse():
     for size in (1, 2, 10, 97, 1000):
         moved = [pseudonyms.permuted(i, size, b"k") for i in range(size)]
