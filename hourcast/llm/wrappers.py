@@ -10,6 +10,10 @@ distinct page forms in many small groups, then the groups' wrappers.
 From a host's wrapper follows where its article stands: the ``article`` or ``main`` element,
 else the element that holds most of the text outside menus, forms and the like.
 
+A wrapper also keeps digests of the texts in each kind of element. Texts that differ between
+pages are slots; a text that all pages with such an element share is part of the template
+and left out, if those pages differ elsewhere. A page of template text alone keeps it.
+
 Odd input: a null or empty page has an empty text; so does one without a body text. A null
 url is a host of its own. Repeated rows are extracted each by itself. Unclosed tags end
 where their parent ends, or at the next block. Extra columns are ignored. An empty table
@@ -18,10 +22,11 @@ gives no rows.
 
 from __future__ import annotations
 
+import hashlib
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Collection, Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -91,10 +96,52 @@ def blocks(page: str) -> Iterator[tuple[tuple[str, ...], str]]:
         yield tuple(path), "".join(parts)
 
 
-def form(page: str) -> list:
-    """The page as a wrapper of its own: elements as [label, optional, repeated, characters, children]."""
+def _digest(text: str) -> str:
+    return hashlib.blake2b(text.encode("utf-8", "replace"), digest_size=8).hexdigest()
+
+
+def _clean(raw: str) -> str:
+    return " ".join(html.unescape(raw).split())
+
+
+def _kind(path: tuple[str, ...]) -> str:
+    """The tags that lead to an element, and its own names."""
+    return " ".join([*(label.partition(" ")[0] for label in path[:-1]), *path[-1:]])
+
+
+def page_texts(found: Iterable[tuple[tuple[str, ...], str]]) -> dict[str, list]:
+    """By kind of element: the least and the greatest digest of the pages that have it, and digests of its texts."""
+    texts: dict[str, set[str]] = {}
+    whole, own_part = [], []
+    for path, raw in found:
+        if not any(_aside(label, False) for label in path) and (text := _clean(raw)):
+            kind = _kind(path)
+            texts.setdefault(_digest(kind), set()).add(_digest(f"{kind}\n{text}"))
+            whole.append(text)
+            if not any(_aside(label) for label in path):
+                own_part.append(text)
+    page = _digest("\n".join(own_part or whole))  # pages that differ in adverts only are the same
+    return {kind: [page, page, sorted(own)] for kind, own in texts.items()}
+
+
+def align_texts(one: dict[str, list], other: dict[str, list]) -> dict[str, list]:
+    """The texts that the pages of both sides share; those that differ become slots."""
+    both = one | other
+    for kind in one.keys() & other.keys():
+        (a, b, mine), (c, d, others) = one[kind], other[kind]
+        both[kind] = [min(a, c), max(b, d), sorted({*mine} & {*others})]
+    return both
+
+
+def template_texts(texts: dict[str, list]) -> list[str]:
+    """Digests of the texts that different pages share."""
+    return [text for least, greatest, own in texts.values() if least != greatest for text in own]
+
+
+def form(found: Iterable[tuple[tuple[str, ...], str]]) -> list:
+    """The blocks of a page as a wrapper of its own: elements as [label, optional, repeated, characters, children]."""
     root: list = ["", 0, 0, 0, []]
-    for path, text in blocks(page):
+    for path, text in found:
         node = root
         for label in path:
             if not node[4] or node[4][-1][0] != label:
@@ -164,8 +211,8 @@ def article_label(wrapper: list) -> str:
     return node[0]
 
 
-def main_text(page: str, article: str) -> str:
-    """The blocks inside the page's article, without menus, forms, notices and comments.
+def main_text(page: str, article: str, template: Collection[str] = ()) -> str:
+    """The blocks inside the page's article, without menus, forms, notices, comments and texts of the template.
 
     A page without the element that its host's wrapper names is taken by its own form.
     """
@@ -177,11 +224,11 @@ def main_text(page: str, article: str) -> str:
         return next((k for k, label in enumerate(path) if label == article or label.partition(" ")[0] == tag), -1)
 
     if article and all(place(path) < 0 for path, _ in found):
-        own = article_label(form(page))
-        return main_text(page, own) if own != article else ""
+        own = article_label(form(found))
+        return main_text(page, own, template) if own != article else ""
 
-    def texts(around: bool, inside: bool) -> list[str]:
-        """The texts of the article, with names of elements around and inside it counting or not."""
+    def texts(around: bool, inside: bool) -> list[tuple[str, str]]:
+        """The kinds of element and texts of the article, with names of elements around and inside it counting or not."""
         kept = []
         for path, raw in found:
             start = place(path) if article else 0
@@ -189,31 +236,34 @@ def main_text(page: str, article: str) -> str:
                 continue
             if any(_aside(label, inside) and label != "header" for label in path[start + 1 if article else 0 :]):
                 continue
-            if text := " ".join(html.unescape(raw).split()):
-                kept.append(text)
+            if text := _clean(raw):
+                kept.append((_kind(path), text))
         return kept
 
-    return "\n\n".join(texts(True, True) or texts(False, True) or texts(False, False))
+    kept = texts(True, True) or texts(False, True) or texts(False, False)
+    own_texts = [(kind, text) for kind, text in kept if _digest(f"{kind}\n{text}") not in template] if template else kept
+    return "\n\n".join(text for _, text in own_texts or kept)
 
 
 def _fold(frame: pd.DataFrame) -> pd.DataFrame:
     wrappers = [json.loads(text) for text in frame["wrapper"]]
-    whole = wrappers[0]
-    for other in [*wrappers[1:], whole]:  # the last alignment folds the neighbours of a lone page
-        whole = align(whole, other)
-    return pd.DataFrame({"host": frame["host"][:1], "wrapper": [json.dumps(whole)]})
+    whole, texts = wrappers[0]
+    for other, others in [*wrappers[1:], wrappers[0]]:  # the last alignment folds the neighbours of a lone page
+        whole, texts = align(whole, other), align_texts(texts, others)
+    return pd.DataFrame({"host": frame["host"][:1], "wrapper": [json.dumps([whole, texts])]})
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """``host`` and its ``wrapper`` as JSON, from all of its pages."""
+    """``host`` and its ``wrapper`` as JSON, elements and texts, from all of its pages."""
 
     def forms(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            own: dict[str, list] = {}  # pages of a host within a batch are aligned before any shuffle
+            own: dict[str, tuple[list, dict]] = {}  # pages of a host within a batch are aligned before any shuffle
             for host, page in zip(frame["host"], frame["html"], strict=True):
-                new = form(page)
+                found = [*blocks(page)]
+                new, texts = form(found), page_texts(found)
                 new = align(new, ["", 0, 0, 0, new[4]])
-                own[host] = align(own[host], new) if host in own else new
+                own[host] = (align(own[host][0], new), align_texts(own[host][1], texts)) if host in own else (new, texts)
             yield pd.DataFrame({"host": [*own], "wrapper": [json.dumps(x) for x in own.values()]})
 
     schema = "host string, wrapper string"
@@ -229,13 +279,15 @@ def extract_articles(pages: DataFrame) -> DataFrame:
 
     def labels(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            yield pd.DataFrame({"host": frame["host"], "article": [article_label(json.loads(text)) for text in frame["wrapper"]]})
+            whole = [json.loads(text) for text in frame["wrapper"]]
+            names, fixed = [article_label(tree) for tree, _ in whole], [template_texts(texts) for _, texts in whole]
+            yield pd.DataFrame({"host": frame["host"], "article": names, "template": fixed})
 
     def texts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            found = [main_text(page, article) for page, article in zip(frame["html"], frame["article"], strict=True)]
+            found = [main_text(*row) for row in zip(frame["html"], frame["article"], map(set, frame["template"]), strict=True)]
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": found})
 
-    articles = host_wrappers(pages).mapInPandas(labels, "host string, article string")
+    articles = host_wrappers(pages).mapInPandas(labels, "host string, article string, template array<string>")
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
     return pages.join(articles, "host").mapInPandas(texts, schema).withColumn("n_chars", F.length("text").cast("long"))

@@ -33,7 +33,16 @@ def test_articles(spark, tag):
 @pytest.mark.parametrize("name", ["has-sidebar", "no-sidebar", "nav-open", "content-sidebar-wrap"])
 def test_names_of_the_layout_hide_no_article(tag, around, name):
     page = f"<{around.format(name)}><nav>no</nav><{tag}><h1>Tea</h1><p>One two</p><p>Three</p><div class='comments'>no</div></{tag}><footer>no</footer></{around[:4].strip()}>"
-    assert wrappers.main_text(page, wrappers.article_label(wrappers.form(page))) == "Tea\n\nOne two\n\nThree"
+    assert wrappers.main_text(page, wrappers.article_label(wrappers.form(wrappers.blocks(page)))) == "Tea\n\nOne two\n\nThree"
+
+
+def test_texts_that_all_pages_of_a_host_share_are_left_out(spark):
+    page = "<body><article><h1>Tea {0}</h1><p>Read our offers!</p><p>One {0}</p><div>Call us</div><p>Two {0}</p></article></body>"
+    pages = [(i, f"https://a.example/{i}", page.format(i % 9)) for i in range(12)] + [(20, "https://b.example/", page.format(20))]
+    found = wrappers.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string").repartition(3)).collect()
+    texts = {r.page_id: r.text for r in found}
+    assert all(texts[i] == f"Tea {i % 9}\n\nOne {i % 9}\n\nTwo {i % 9}" for i in range(12))
+    assert texts[20] == "Tea 20\n\nRead our offers!\n\nOne 20\n\nCall us\n\nTwo 20"
 
 
 def test_permutations_are_bijections_with_an_inverse():
