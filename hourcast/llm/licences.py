@@ -11,31 +11,25 @@ name. Extra columns are ignored. Empty tables give no rows.
 
 from __future__ import annotations
 
+import json
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Notices by the licence that they name.
-NOTICES = [
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("MIT", "Released under the MIT License."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    (
-        "0BSD",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted.\n"
-        'THE SOFTWARE IS PROVIDED "AS IS" AND THE AUTHOR DISCLAIMS ALL WARRANTIES WITH REGARD TO THIS SOFTWARE INCLUDING ALL '
-        "IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS. IN NO EVENT SHALL THE AUTHOR BE LIABLE FOR ANY SPECIAL, DIRECT, "
-        "INDIRECT, OR CONSEQUENTIAL DAMAGES OR ANY DAMAGES WHATSOEVER RESULTING FROM LOSS OF USE, DATA OR PROFITS, WHETHER IN AN "
-        "ACTION OF CONTRACT, NEGLIGENCE OR OTHER TORTIOUS ACTION, ARISING OUT OF OR IN CONNECTION WITH THE USE OR PERFORMANCE OF "
-        "THIS SOFTWARE.",
-    ),
-]
+#: Full texts of standard licences, with and without title or appendix, and their notices.
+KNOWN_FILE = Path(__file__).with_name("licences.jsonl")
 
 #: Spellings that licence texts use for the same word.
 SPELLINGS = [("licence", "license"), ("sub-licen", "sublicen"), ("non-commercial", "noncommercial"), ("copyright holder", "copyright owner"), ("https:", "http:")]
 
 
+def known_licences() -> list[tuple[str, str]]:
+    """Name and text of every licence and notice in ``KNOWN_FILE``."""
+    rows = map(json.loads, KNOWN_FILE.read_text(encoding="utf-8").splitlines())
+    return [(row["licence"], row["text"]) for row in rows]
+
+
 def canonical(text: Column) -> Column:
     """Small letters and digits of a text with single spaces, without copyright lines."""
     text = F.regexp_replace(F.lower(text), r"(?m)^[^\p{L}\n]*(?:copyright\s*(?:\(c\)|©|\d)|\(c\)|©).*$", " ")

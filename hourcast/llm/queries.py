@@ -77,7 +77,7 @@ def page_articles(spark: SparkSession, root: str) -> DataFrame:
 
 def licence_matches(spark: SparkSession, root: str) -> DataFrame:
     """Every document and line of one that is a known licence or notice."""
-    known = spark.createDataFrame(licences.NOTICES, "licence string, text string")
+    known = spark.createDataFrame(licences.known_licences(), "licence string, text string")
     return licences.find_licences(tables.read(spark, root, "documents"), known)
 
 

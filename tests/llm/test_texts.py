@@ -6,7 +6,7 @@ import random
 
 import pytest
 
-from hourcast.llm import licences, piece_counts, pseudonyms, wrappers
+from hourcast.llm import licences, piece_counts, pseudonyms, queries, wrappers
 
 PAGE = """<!DOCTYPE html><html><head><title>no</title><script>var a="</p><p>no</p>";</script></head><body>
 <nav><ul><li><a href="/">no</a><li>no</ul></nav><!-- <p>no</p> --><div class="cookie notice">no</div>{ad}
@@ -106,3 +106,14 @@ def test_licences_match_in_whole_only(spark):
     texts = ["THIS LICENSE is free:\n\nuse it!\n(c) 2020 Bob", "x\nBe  good", "be good too", None, "", "...", "be good"]
     found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), known)
     assert sorted((r.doc_id, r.line, r.licence) for r in found.collect()) == [(0, 0, "A"), (1, 2, "B"), (6, 0, "B")]
+
+
+def test_full_licence_texts_are_known(spark, scratch_dir):
+    known = {name: max((t for n, t in licences.known_licences() if n == name), key=len) for name, _ in licences.known_licences()}
+    names = ["MIT", "ISC", "0BSD", "BSD-2-Clause", "BSD-3-Clause", "Apache-2.0", "GPL-2.0", "GPL-3.0", "LGPL-2.1", "LGPL-3.0", "MPL-2.0"]
+    assert all(len(known[name]) > 600 for name in names)
+    rows = [(k, "Copyright (c) 2020 Ann\n\n" + known[name].upper()) for k, name in enumerate(names)]
+    rows.append((50, "SPDX-License-Identifier: MIT\nimport this"))
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
+    found = {(r.doc_id, r.line, r.licence) for r in queries.licence_matches(spark, scratch_dir).collect()}
+    assert {(k, 0, name) for k, name in enumerate(names)} | {(50, 1, "MIT")} <= found
