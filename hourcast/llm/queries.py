@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
 from hourcast.llm import (
+    centroid_clusters,
     decontamination,
     licences,
     near_duplicates,
@@ -19,6 +20,7 @@ from hourcast.llm import (
     secret_scan,
     tables,
     token_store,
+    web_archive,
     wrappers,
 )
 from hourcast.session import new_run_dir
@@ -93,3 +95,16 @@ def token_counts(spark: SparkSession, root: str) -> DataFrame:
     model = SentencePieceProcessor(model_proto=Path(tables.tokenizer_file("piece_bpe_32k.model")).read_bytes())
     pieces = [model.id_to_piece(i) for i in range(model.get_piece_size()) if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i))]
     return piece_counts.count_tokens(tables.read(spark, root, "documents").select("doc_id", "text"), pieces).drop("text")
+
+
+def vector_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """The cluster of every sound vector of ``embeddings`` after three rounds with 16 centroids."""
+    return centroid_clusters.report(*centroid_clusters.cluster_vectors(tables.read(spark, root, "embeddings")))
+
+
+def page_archives(spark: SparkSession, root: str) -> DataFrame:
+    """Writes ``pages`` to WARC files and reports every record as read back from them."""
+    path = new_run_dir(spark, "page-archives")
+    web_archive.write_archives(tables.read(spark, root, "pages"), path)
+    found = web_archive.read_records(path, web_archive.read_index(spark, path), payloads=False)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
