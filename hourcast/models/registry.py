@@ -3,7 +3,8 @@
 A model version is a saved ``PipelineModel`` under
 ``<registry>/<model_name>/<version>``; linear and kernel models are saved as
 ``SQLTransformer`` stages holding their prediction expression, so every
-version loads and scores the same way. Runs are appended to a Parquet runs
+version loads and scores the same way. Tree models are saved as a table with a
+row for each tree, which ``load_model`` tells from a pipeline. Runs are appended to a Parquet runs
 table; aliases (``prod``, ``staging``) live in an alias table.
 """
 
@@ -18,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hourcast.models.saved_trees import TreeModel
+from hourcast.operators.tables import table_exists
+
 RUNS_SCHEMA = T.StructType(
     [
         T.StructField("run_id", T.LongType()),
@@ -53,12 +57,17 @@ def as_pipeline_model(model) -> PipelineModel:
 
 def save_model(model, registry: str, model_name: str, version: str) -> str:
     path = model_path(registry, model_name, version)
-    as_pipeline_model(model).write().overwrite().save(path)
+    if isinstance(model, TreeModel):
+        model.save(SparkSession.active(), path)
+    else:
+        as_pipeline_model(model).write().overwrite().save(path)
     return path
 
 
-def load_model(registry: str, model_name: str, version: str) -> PipelineModel:
-    return PipelineModel.load(model_path(registry, model_name, version))
+def load_model(registry: str, model_name: str, version: str) -> PipelineModel | TreeModel:
+    """The saved model; its ``transform`` adds predictions."""
+    spark, path = SparkSession.active(), model_path(registry, model_name, version)
+    return PipelineModel.load(path) if table_exists(spark, f"{path}/metadata") else TreeModel.load(spark, path)
 
 
 def append_runs(spark: SparkSession, path: str, rows: list[dict]) -> DataFrame:

@@ -70,7 +70,7 @@ def score_with_trees(requests: DataFrame, aliases: DataFrame, trees: DataFrame,
     An instance whose model has no ``alias`` holder, or none with saved trees, has a NULL prediction.
     """
     versions = prod_versions(aliases, alias)
-    models = saved_trees.load_models(trees.join(versions, ["model_name", "version"], "left_semi"))
+    models = saved_trees.load_tree_models(trees.join(versions, ["model_name", "version"], "left_semi"))
     shared = requests.sparkSession.sparkContext.broadcast(models)
     instances = typed_instances(validate_requests(requests)).join(F.broadcast(versions), "model_name", "left")
     keys = ["request_id", "received_at", "model_name", "version", "pos"]
@@ -81,7 +81,7 @@ def score_with_trees(requests: DataFrame, aliases: DataFrame, trees: DataFrame,
             found = np.full(len(frame), np.nan)
             for key, at in frame.groupby(["model_name", "version"]).indices.items():
                 if model := shared.value.get(key):
-                    found[at] = saved_trees.predict(model, frame[FEATURES].to_numpy(dtype=float)[at])
+                    found[at] = model.predict(frame[FEATURES].to_numpy(dtype=float)[at])
             yield frame[keys].assign(prediction=found)
 
     scored = rows.mapInPandas(score, SCORED_SCHEMA)

@@ -4,7 +4,8 @@ All families fit one model pooled over every series. Rows are split by
 position within each series (first 80 % train, the rest test; the train part
 again 80/20 for tuning) after dropping the warm-up week and rows with a
 missing input or label. The usable rows are written once and every fit reads
-from those stored rows.
+from those stored rows. The trials of a search are fitted together: linear ones
+share their cross products, tree ensembles one job, kernel models each pass.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -21,12 +22,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourcast.config import FEATURES, LABEL, SIGNIFICANT_FEATURES
-from hourcast.models import linear, registry, svr, trees
+from hourcast.models import linear, registry, svr
+from hourcast.models.histogram_trees import Settings, fit_ensembles
 from hourcast.models.metrics import regression_metrics
 from hourcast.operators import ranking
-from hourcast.operators.tables import write_partitions
+from hourcast.operators.tables import table_exists, write_partitions
 from hourcast.plans import features as feat
-from hourcast.session import new_run_dir, stored
+from hourcast.session import new_run_dir, stored, warehouse_dir
 from hourcast.sources.tables import read_table
 
 MODEL_NAME = "load_forecast"
@@ -38,6 +40,7 @@ SEARCH_SPACES = {
     "random_forest": {
         "n_estimators": ("int", 100, 500),
         "max_depth": ("int", 3, 20),
+        "min_samples_split": ("int", 2, 20),
         "min_samples_leaf": ("int", 1, 10),
         "max_features": ("float", 0.3, 1.0),
     },
@@ -54,8 +57,8 @@ SEARCH_SPACES = {
 # Default settings of each family when fitted without a search.
 DEFAULT_PARAMS = {
     "elastic_net": {"alpha": 1.0, "l1_ratio": 0.5},
-    "random_forest": {"n_estimators": 20, "max_depth": 8, "min_samples_leaf": 1, "max_features": 1.0},
-    "xgboost": {"n_estimators": 20, "max_depth": 5, "learning_rate": 0.1, "subsample": 1.0, "colsample_bytree": 1.0},
+    "random_forest": {"n_estimators": 100, "max_depth": 12, "min_samples_split": 2, "min_samples_leaf": 1, "max_features": 1.0},
+    "xgboost": {"n_estimators": 100, "max_depth": 6, "learning_rate": 0.1, "subsample": 1.0, "colsample_bytree": 1.0},
     "svr": {"C": 10.0, "epsilon": 0.1, "gamma": 0.05},
 }
 
@@ -95,26 +98,44 @@ def prepare_splits(features: DataFrame) -> Splits:
     return Splits(stored(feat.usable_rows(feat.split_features(features, nested=True)), "training-rows"))
 
 
+def search_splits(spark: SparkSession, root: str) -> Splits:
+    """The rows that models are searched on and compared by: hours with demand, as a share of none is no error measure."""
+    splits = splits_from_tables(spark, root)
+    return Splits(splits.rows.where(F.col(LABEL) > 0))
+
+
 def splits_from_tables(spark: SparkSession, root: str) -> Splits:
     return prepare_splits(feat.features_from_tables(spark, root))
 
 
-def fit_family(family: str, train: DataFrame, params: dict | None = None, columns: Sequence[str] | None = None):
-    """Fit one family on ``train``; returns an object with ``predict(df)``-like behaviour."""
-    params = dict(DEFAULT_PARAMS.get(family, {}), **(params or {}))
-    if family == "linear_regression":
-        cols = list(columns or SIGNIFICANT_FEATURES)
-        return linear.fit_least_squares(linear.moments(train, cols))
-    cols = list(columns or FEATURES)
-    if family == "elastic_net":
-        return linear.fit_elastic_net(linear.moments(train, cols), params["alpha"], params["l1_ratio"])
+def _tree_settings(family: str, params: dict) -> Settings:
+    common = {"n_trees": int(params["n_estimators"]), "max_depth": int(params["max_depth"])}
     if family == "random_forest":
-        return trees.forest_pipeline(cols, **params).fit(train)
-    if family == "xgboost":
-        return trees.boosted_pipeline(cols, **params).fit(train)
+        limits = {"min_split_rows": params["min_samples_split"], "min_leaf_rows": params["min_samples_leaf"]}
+        return Settings(**common, **limits, columns_per_node=params["max_features"])
+    shares = {"row_share": params["subsample"], "columns_per_tree": params["colsample_bytree"]}
+    return Settings(**common, **shares, learning_rate=params["learning_rate"], l2=1.0)
+
+
+def fit_trials(family: str, train: DataFrame, trials: Sequence[dict], columns: Sequence[str] | None = None) -> Iterable:
+    """A model for each set of parameters, in order, fitted together on ``train``; missing parameters have their defaults."""
+    trials = [DEFAULT_PARAMS.get(family, {}) | trial for trial in trials]
+    cols = list(columns or (SIGNIFICANT_FEATURES if family == "linear_regression" else FEATURES))
+    if family in ("random_forest", "xgboost"):
+        return fit_ensembles(train, cols, LABEL, [_tree_settings(family, trial) for trial in trials])
     if family == "svr":
-        return svr.fit_kernel_svr(train, cols, C=params["C"], epsilon=params["epsilon"], gamma=params["gamma"])
-    raise ValueError(f"unknown family {family!r}")
+        return svr.fit_kernel_svrs(train, cols, LABEL, trials)
+    if family not in ("linear_regression", "elastic_net"):
+        raise ValueError(f"unknown family {family!r}")
+    moments = linear.moments(train, cols)
+    if family == "linear_regression":
+        return [linear.fit_least_squares(moments) for _ in trials]
+    return [linear.fit_elastic_net(moments, trial["alpha"], trial["l1_ratio"]) for trial in trials]
+
+
+def fit_family(family: str, train: DataFrame, params: dict | None = None, columns: Sequence[str] | None = None):
+    """One model of the family; ``predict`` applies it."""
+    return next(iter(fit_trials(family, train, [params or {}], columns)))
 
 
 def predict(model, df: DataFrame) -> DataFrame:
@@ -140,11 +161,6 @@ def sample_params(family: str, n_trials: int, seed: int = 42, spaces: dict | Non
     return trials
 
 
-def _typed(family: str, p: dict) -> dict:
-    ints = {"n_estimators", "max_depth", "min_samples_leaf"}
-    return {k: (int(v) if k in ints else v) for k, v in p.items()}
-
-
 def _mape(model, df: DataFrame) -> float:
     m = regression_metrics(predict(model, df), LABEL, "prediction").collect()
     return float(m[0]["mape"]) if m else float("nan")
@@ -170,28 +186,46 @@ def tune(
 ) -> list[dict]:
     """Seeded random search: fit each trial on tune-train, score MAPE on tune-validation.
 
-    Elastic-net trials share one pass of cross products over tune-train, so
-    all of them cost one aggregation; tree and kernel trials each fit on the
-    stored rows.
+    The trials of a family are fitted together, so each has an equal share of the time that took.
     """
     tune_train, tune_val = splits.part("tune_train"), splits.part("tune_val")
     out = []
-    en_moments = None
     for family in families:
-        count = n_trials[family] if isinstance(n_trials, dict) else n_trials
-        for trial_id, p in enumerate(sample_params(family, count, seed, spaces)):
-            start = time.perf_counter()
-            if family == "elastic_net":
-                en_moments = en_moments or linear.moments(tune_train, FEATURES)
-                model = linear.fit_elastic_net(en_moments, p["alpha"], p["l1_ratio"])
-            else:
-                model = fit_family(family, tune_train, _typed(family, p))
-            fit_time = time.perf_counter() - start
-            score = _mape(model, tune_val)
-            out.append({"family": family, "trial_id": trial_id, "params": p, "val_mape": score, "fit_time_sec": fit_time})
+        trials = sample_params(family, n_trials[family] if isinstance(n_trials, dict) else n_trials, seed, spaces)
+        start, scoring = time.perf_counter(), 0.0
+        scores = []
+        for model in fit_trials(family, tune_train, trials):
+            before = time.perf_counter()
+            scores.append(_mape(model, tune_val))
+            scoring += time.perf_counter() - before
+        fit_time = (time.perf_counter() - start - scoring) / max(len(trials), 1)
+        for trial_id, (params, score) in enumerate(zip(trials, scores, strict=True)):
+            out.append({"family": family, "trial_id": trial_id, "params": params, "val_mape": score, "fit_time_sec": fit_time})
     return out
 
 
+def search(spark: SparkSession, splits: Splits, n_trials: int = 20, seed: int = 42) -> list[dict]:
+    """The trials of all families, each family fitted once for the same rows.
+
+    A family's trials are logged under the warehouse when they are done, with a digest of the rows.
+    A job that starts again, or refits the winners later, takes them from there.
+    """
+    digest = splits.rows.agg(F.count("*"), F.sum(F.xxhash64("split", LABEL, *FEATURES).cast("decimal(38,0)"))).first()
+    key, path = f"{digest[0]}:{digest[1]}:{seed}:{n_trials}", f"{warehouse_dir(spark)}/search-trials"
+    columns = [field.name for field in TRIALS_SCHEMA]
+    trials = []
+    for family in sorted(SEARCH_SPACES):
+        known = []
+        if table_exists(spark, path):
+            own = (F.col("search") == key) & (F.col("family") == family)
+            known = spark.read.parquet(path).where(own).dropDuplicates(["trial_id"]).orderBy("trial_id").select(columns).collect()
+        if len(known) < n_trials:
+            known = tune(splits, [family], n_trials, seed)
+            spark.createDataFrame(known, TRIALS_SCHEMA).withColumn("search", F.lit(key)).coalesce(1).write.mode("append").parquet(path)
+        trials += [{name: trial[name] for name in columns} for trial in known]
+    return trials
+
+
 def best_params(trials: list[dict]) -> dict[str, dict]:
     """Lowest validation MAPE per family; ties go to the lowest trial id."""
     best: dict[str, dict] = {}
@@ -217,42 +251,40 @@ def evaluate(
     """Refit each family on all training rows, score the test rows, save the model, append a run.
 
     Families: the untuned least-squares fit on the significant inputs, then
-    each tuned family with its best parameters. Returns the runs table.
+    each tuned family with its best parameters. Returns the runs table. A run is
+    recorded once its model is saved, so a job that starts again with the same folders
+    refits only families whose run, with these parameters, is missing.
     """
     registry_dir = registry_dir or new_run_dir(spark, "registry")
     runs_path = runs_path or new_run_dir(spark, "model-runs")
     started_at = started_at or dt.datetime.now(dt.UTC).replace(tzinfo=None)
-    rows = []
-    version = first_version
-    plan = [("linear_regression", None)] + [(f, p) for f, p in params_by_family.items()]
-    for i, (family, params) in enumerate(plan):
+    known = registry.append_runs(spark, runs_path, []).where(F.col("model_name") == model_name).collect() if table_exists(spark, runs_path) else []
+    done = {(run["family"], tuple(sorted((run["params"] or {}).items()))) for run in known}
+    begun, version = time.perf_counter(), max([first_version, *(int(run["version"]) + 1 for run in known)])
+    for family, params in [("linear_regression", {}), *params_by_family.items()]:
+        params = {name: float(value) for name, value in params.items()}
+        if (family, tuple(sorted(params.items()))) in done:
+            continue
         t0 = time.perf_counter()
-        model = fit_family(family, splits.train, _typed(family, params) if params else None)
-        fit_time = time.perf_counter() - t0
+        model = fit_family(family, splits.train, params)
         t1 = time.perf_counter()
-        scored = regression_metrics(predict(model, splits.test), LABEL, "prediction").collect()
-        predict_time = time.perf_counter() - t1
-        m = scored[0] if scored else None
+        scored = regression_metrics(predict(model, splits.test), LABEL, "prediction").first()
+        t2 = time.perf_counter()
         registry.save_model(model, registry_dir, model_name, str(version))
-        rows.append(
-            {
-                "run_id": int(version),
-                "model_name": model_name,
-                "run_name": FAMILY_RUN_NAMES.get(family, family),
-                "family": family,
-                "version": str(version),
-                "started_at": started_at + dt.timedelta(minutes=i),
-                "params": {k: float(v) for k, v in params.items()} if params else None,
-                "fit_time_sec": fit_time,
-                "predict_time_sec": predict_time,
-                "rmse": m["rmse"] if m else None,
-                "mae": m["mae"] if m else None,
-                "mape": m["mape"] if m else None,
-                "r2": m["r2"] if m else None,
-            }
-        )
+        run = {
+            "run_id": version,
+            "model_name": model_name,
+            "run_name": FAMILY_RUN_NAMES.get(family, family),
+            "family": family,
+            "version": str(version),
+            "started_at": started_at + dt.timedelta(seconds=t0 - begun),
+            "params": params or None,
+            "fit_time_sec": t1 - t0,
+            "predict_time_sec": t2 - t1,
+        }
+        registry.append_runs(spark, runs_path, [run | {name: scored[name] if scored else None for name in ("rmse", "mae", "mape", "r2")}])
         version += 1
-    return registry.append_runs(spark, runs_path, rows)
+    return registry.append_runs(spark, runs_path, [])
 
 
 # ----------------------------------------------------------------------------------------------
@@ -297,13 +329,13 @@ def elastic_net_forecast(spark: SparkSession, root: str, alpha: float = 1.0, l1_
 
 
 def forest_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Seeded random forest on the 22 inputs; test-row predictions."""
+    """Seeded forest of 100 bagged trees on the 22 inputs; test-row predictions."""
     splits = splits_from_tables(spark, root)
     return _test_predictions(splits, fit_family("random_forest", splits.train))
 
 
 def boosted_forecast(spark: SparkSession, root: str) -> DataFrame:
-    """Gradient-boosted trees with squared loss; test-row predictions."""
+    """100 boosted trees with squared loss; test-row predictions."""
     splits = splits_from_tables(spark, root)
     return _test_predictions(splits, fit_family("xgboost", splits.train))
 
@@ -316,15 +348,15 @@ def kernel_svr_forecast(spark: SparkSession, root: str) -> DataFrame:
 
 def search_trials(spark: SparkSession, root: str) -> DataFrame:
     """The seeded search over all four families as a trials table."""
-    splits = splits_from_tables(spark, root)
-    trials = tune(splits)
+    splits = search_splits(spark, root)
+    trials = search(spark, splits)
     return spark.createDataFrame(trials, TRIALS_SCHEMA)
 
 
 def refit_runs(spark: SparkSession, root: str) -> DataFrame:
     """Refit each family's best trial on all training rows and record the runs."""
-    splits = splits_from_tables(spark, root)
-    trials = tune(splits)
+    splits = search_splits(spark, root)
+    trials = search(spark, splits)
     return evaluate(spark, splits, best_params(trials))
 
 
@@ -334,8 +366,8 @@ def train_and_promote(spark: SparkSession, root: str, model_name: str = MODEL_NA
     The incumbent is read from the stored alias table; the updated alias
     table is written beside the runs. Returns the promotion decision.
     """
-    splits = splits_from_tables(spark, root)
-    trials = tune(splits)
+    splits = search_splits(spark, root)
+    trials = search(spark, splits)
     aliases = read_table(spark, root, "model_aliases")
     last = registry.last_versions(read_table(spark, root, "model_runs"), aliases).get(model_name, 0)
     runs = evaluate(spark, splits, best_params(trials), model_name=model_name, first_version=last + 1)

@@ -132,7 +132,7 @@ def test_shapley_values_equal_the_mean_over_all_orders():
                 known = {names[i] for i in order[:k]}
                 expected[feature] += (worth(row, known | {names[feature]}) - worth(row, known)) / len(orders)
         np.testing.assert_allclose(own, expected, atol=1e-12)
-    np.testing.assert_allclose(found.sum(axis=1), saved_trees.predict(model, rows) - worth(rows[0], set()), atol=1e-12)
+    np.testing.assert_allclose(found.sum(axis=1), saved_trees.TreeModel.from_nodes([tree], names).predict(rows) - worth(rows[0], set()), atol=1e-12)
 
 
 def test_tree_attribution_ranks_all_inputs_of_each_model(spark, sf001):

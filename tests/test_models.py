@@ -7,7 +7,8 @@ import math
 import numpy as np
 import pytest
 
-from hourcast.models import linear, svr, trees
+from hourcast.models import linear, svr
+from hourcast.models.histogram_trees import Settings, fit_ensembles
 from hourcast.models.metrics import regression_metrics
 from hourcast.models.stats import student_t_two_sided_p
 
@@ -106,9 +107,8 @@ def test_every_family_beats_the_mean_on_a_planted_signal(spark):
     baseline = float(np.std([r["demand_mwh"] for r in df.select("demand_mwh").collect()]))
     ols = linear.fit_least_squares(linear.moments(df, cols))
     assert _rmse(ols.predict(df)) < 200
-    forest = trees.forest_pipeline(cols, n_estimators=10, max_depth=6).fit(df)
-    boosted = trees.boosted_pipeline(cols, n_estimators=10, max_depth=4).fit(df)
-    kernel = svr.fit_kernel_svr(df, cols, C=10.0, epsilon=50.0, gamma=0.1, n_components=60, max_newton=15)
+    forest, boosted = fit_ensembles(df, cols, "demand_mwh", [Settings(10, 6), Settings(30, 4, learning_rate=0.2)])
+    kernel = svr.fit_kernel_svr(df, cols, C=1000.0, epsilon=50.0, gamma=0.1, label_col="demand_mwh", n_components=60)
     for model in (forest, boosted):
         assert _rmse(model.transform(df)) < 0.5 * baseline
     assert _rmse(kernel.predict(df)) < 0.5 * baseline
