@@ -43,7 +43,7 @@ def _field_ok(name: str) -> str:
         text = f"try_variant_get(inst, '$.{name}', 'string')"
         return (
             f"(({_is_number(name)} AND {num} = floor({num}) AND {num} BETWEEN -2147483648 AND 2147483647)"
-            f" OR ({t} = 'STRING' AND {text} RLIKE '^[0-9]+$' AND try_cast({text} AS INT) IS NOT NULL))"
+            f" OR ({t} = 'STRING' AND {text} RLIKE '^[0-9]+\\\\z' AND try_cast({text} AS INT) IS NOT NULL))"
         )
     if name in BOOL_FEATURES:
         return f"({t} = 'BOOLEAN')"

@@ -38,17 +38,19 @@ def write_csv(df: DataFrame, path: str) -> None:
     )
 
 
-def scan_csv(spark: SparkSession, path: str, schema: T.StructType = LOAD_READINGS_SCHEMA) -> DataFrame:
+def scan_csv(spark: SparkSession, path: str, schema: T.StructType = LOAD_READINGS_SCHEMA, line_breaks: bool = True) -> DataFrame:
     """Read header CSV files by column name and type them from ``schema``.
 
     Every field is read as text first, so columns bind by header name rather
     than position; each declared column is then converted. ``period`` becomes
-    a ``TIMESTAMP_NTZ`` hour.
+    a ``TIMESTAMP_NTZ`` hour. Quoted values may hold line breaks, for which each
+    file is read by one task; large files without any are split if ``line_breaks`` is false.
     """
     raw = (
         spark.read.option("header", True)
         .option("inferSchema", False)
         .option("mode", "FAILFAST")
+        .option("multiLine", line_breaks)
         .option("nullValue", NULL_MARKER)
         .option("emptyValue", "")
         .option("ignoreLeadingWhiteSpace", False)

@@ -6,11 +6,13 @@ import datetime as dt
 import json
 import os
 
+from pyspark.sql import types as T
 
 from hourcast.config import FEATURES
 from hourcast.functions.requests import typed_instances, validate_requests
 from hourcast.plans.ingest import demand_records_from_pages
 from hourcast.sources import feed, weather
+from hourcast.sources.csv import scan_csv, write_csv
 from hourcast.streaming.ingest import run_incremental_ingest
 from hourcast.operators.tables import read_typed
 from hourcast.plans.ingest import INGESTED_DEMAND_SCHEMA
@@ -123,3 +125,16 @@ def test_incremental_ingest_restart_gives_the_batch_result(spark, scratch_dir):
     run_incremental_ingest(spark, pages_dir, payloads_dir, out, max_files_per_trigger=1)  # restart: nothing new
     again = sorted((r["period"].hour, r["value"], r["pull_id"]) for r in read_typed(spark, demand, INGESTED_DEMAND_SCHEMA).collect())
     assert first == again == [(0, 10.0, 1), (1, 21.0, 2), (2, None, 3), (3, 23.0, 2), (4, 34.0, 3)]
+
+
+def test_an_hour_with_a_line_break_is_no_text_of_digits(spark):
+    bodies = [json.dumps({"instances": [_instance(hour=text)]}) for text in ("7", "7\n", " 7")]
+    rows = validate_requests(spark.createDataFrame([*enumerate(bodies)], "request_id bigint, body string")).orderBy("request_id").collect()
+    assert [row["valid"] for row in rows] == [True, False, False]
+
+
+def test_csv_values_keep_quotes_and_line_breaks(spark, scratch_dir):
+    schema = T.StructType([T.StructField("name", T.StringType()), T.StructField("pull_id", T.LongType())])
+    rows = [("two\nlines", 1), ('a "quoted", value\n', 2), (None, 3), ("", 4), (" plain ", None), ("back\\slash", 6), ("a\r\nb", 7)]
+    write_csv(spark.createDataFrame(rows, schema), scratch_dir)
+    assert sorted(map(tuple, scan_csv(spark, scratch_dir, schema).collect()), key=str) == sorted(rows, key=str)
