@@ -25,7 +25,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm import textbytes
+from hourcast.llm import tables, textbytes
 from hourcast.session import new_run_dir
 
 SPAN = 10
@@ -173,7 +173,7 @@ def find_passages(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // BLOCK_CHARS
     found = docs.drop(*_FOUND)
-    schema = ", ".join([*(f"`{f.name}` {f.dataType.simpleString()}" for f in found.schema), *(f"{k} {v}" for k, v in _FOUND.items())])
+    schema = tables.extended(found, ", ".join(f"{k} {v}" for k, v in _FOUND.items()))
     for block in range(blocks):
         rows = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).collect()
         index = PassageIndex([row[0] or "" for row in rows], [row[1] for row in rows])

@@ -176,19 +176,24 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     bands, rows = band_shape(SIMILARITY, RECALL)
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("node"), text.alias("text"))
-    docs.mapInArrow(_band_hashes(bands, rows), "doc_id long, node long, size long, bands array<long>").write.parquet(f"{folder}/bands")
-    banded = spark.read.parquet(f"{folder}/bands")
 
-    entries = banded.select("node", F.posexplode("bands").alias("band", "key"))
+    def stored(rows: DataFrame, name: str) -> DataFrame:
+        """Written and read back: a join with sums over its own key can't be split where one key has many rows, one with a table can."""
+        rows.write.parquet(f"{folder}/{name}")
+        return spark.read.parquet(f"{folder}/{name}")
+
+    banded = stored(docs.mapInArrow(_band_hashes(bands, rows), "doc_id long, node long, size long, bands array<long>"), "bands")
+    nodes = stored(banded.groupBy("node").agg(F.count("*").alias("copies"), F.first("size").alias("size"), F.first("bands").alias("bands")), "nodes")
+
+    entries = nodes.select("node", F.posexplode("bands").alias("band", "key"))
     buckets = entries.groupBy("band", "key").agg(F.min("node").alias("centre"), F.max("node").alias("last")).where("centre < last")
+    buckets = stored(buckets.drop("last"), "buckets")
     met = entries.join(buckets, ["band", "key"]).groupBy("node").agg(F.sort_array(F.collect_set("centre")).alias("centres"))
-    nodes = banded.groupBy("node").agg(F.count("*").alias("copies"), F.first("size").alias("size"))
-    met.join(nodes, "node").write.parquet(f"{folder}/met")
-    met = spark.read.parquet(f"{folder}/met")
+    met = stored(met.join(nodes.drop("bands"), "node"), "met")
 
     members = met.withColumn("centre", F.explode("centres"))
     parts = F.ceil(F.greatest(F.sum("size") / BLOCK_WORDS, F.count("*") / BLOCK_ROWS)).cast("int")
-    members = members.join(members.groupBy("centre").agg(parts.alias("parts")), "centre")
+    members = members.join(stored(members.groupBy("centre").agg(parts.alias("parts")), "parts"), "centre")
     members = members.withColumn("own", F.pmod(F.hash("node"), "parts")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
     members = members.select(
         "node",
@@ -201,12 +206,11 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     )
     texts = docs.groupBy("node").agg(F.first("text").alias("text"))
     compared = members.join(texts, "node").groupBy("centre", "first", "second").applyInArrow(_compare, "node long, links long, least long")
-    compared.groupBy("node", "least").agg(F.sum("links").alias("links")).write.parquet(f"{folder}/links")
-    links = spark.read.parquet(f"{folder}/links")
+    links = stored(compared.groupBy("node", "least").agg(F.sum("links").alias("links")), "links")
 
     roots = _components(links.where("least < node").select("node", F.col("least").alias("root")), f"{folder}/components")
     linked = nodes.join(links.groupBy("node").agg(F.sum("links").alias("links")), "node", "left").join(roots, "node", "left")
     linked = linked.select("node", F.coalesce("root", "node").alias("root"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"))
-    placed = banded.select("doc_id", "node").join(linked, "node")
-    classes = placed.groupBy("root").agg(F.min("doc_id").alias("class_id"))
+    placed = stored(banded.select("doc_id", "node").join(stored(linked, "linked"), "node"), "placed")
+    classes = stored(placed.groupBy("root").agg(F.min("doc_id").alias("class_id")), "classes")
     return placed.join(classes, "root").select("doc_id", "node", "root", "class_id", "n_links")

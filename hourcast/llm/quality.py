@@ -7,14 +7,20 @@ their language and source: the minimum-covariance-determinant estimate is the me
 covariance of the half of the group that lies closest together, and a document too far
 from it by Mahalanobis distance is rejected.
 
-The estimate is found by concentration steps over all documents: distances under the
-present estimate, the median distance of each group, then mean and covariance of the
-nearer half, as sums that Spark aggregates before any shuffle. Groups are never gathered.
+1. Of each group about ``SAMPLE`` vectors, chosen by hash, are searched from many starts for the
+   half with the least determinant.
+2. Concentration steps over all documents go on from there: distances under the present
+   estimate, the median distance of each group, then mean and covariance of the nearer half,
+   as sums that Spark aggregates before any shuffle.
+3. A document is rejected if a distance like its own would be a chance of one in a thousand
+   million. The smaller a group, the less its estimate tells, and the larger that distance.
+
+A document of a group with fewer than ``MIN_GROUP`` documents is compared with all of its language,
+or, if those are too few as well, with all documents.
 
 Odd input: null, empty and wordless texts have zero counts and fail the first rules. A
 null language or source is a group of its own. Repeated rows are judged each by itself.
-Groups of fewer than ``MIN_GROUP`` documents share one estimate. A table without rows
-gives none. Extra columns are kept, save those named like a result column.
+A table too small to tell outliers rejects none; one without rows gives none. Extra columns are kept, save those named like a count or a result column.
 """
 
 from __future__ import annotations
@@ -27,14 +33,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm import textbytes
+from hourcast.llm import tables, textbytes
 from hourcast.session import new_run_dir
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
-MIN_GROUP = 200
-#: Largest squared distance kept: a normal vector of four parts lies beyond it once in a thousand million times.
-CUTOFF = 48.0
+#: With fewer documents, no vector is far enough away to be told from a chance.
+MIN_GROUP = 60
+SAMPLE = 1500
+STARTS = 60
+#: A document is rejected if a vector so far away is less likely than this.
+LEAST_CHANCE = 1e-9
+#: An estimate from the nearer half is as uncertain as a plain one from this share of the documents, by simulation.
+_WORTH = 0.15
 #: Spread that every statistic is granted, so that a group of equal texts rejects no near neighbour.
 LEAST_DEVIATION = 0.02
 MAX_STEPS = 12
@@ -118,8 +129,7 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 def with_counts(docs: DataFrame) -> DataFrame:
     """The documents with the counts of their whole texts."""
     docs = docs.drop(*_COUNTS)
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return docs.mapInArrow(_count_batches, ", ".join([*fields, *(f"{name} long" for name in _COUNTS)]))
+    return docs.mapInArrow(_count_batches, tables.extended(docs, ", ".join(f"{name} long" for name in _COUNTS)))
 
 
 def base_failed() -> Column:
@@ -137,17 +147,50 @@ def _vector() -> Column:
     return F.array(length, share("n_symbols"), share("n_marks"), share("n_upper"))
 
 
-def _group() -> Column:
-    return F.to_json(F.struct(F.col("lang"), F.col("source")))
+def _groups() -> tuple[Column, Column, Column]:
+    """The groups that a document belongs to: its language and source, its language, and all documents."""
+    return F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang")), F.lit("")
 
 
-def _distance() -> Column:
-    """Squared Mahalanobis distance of ``vector`` from ``center``."""
-    away = [F.col("vector")[i] - F.col("center")[i] for i in range(len(_PARTS))]
-    terms = [a * b * F.col("precision")[i * len(_PARTS) + j] for i, a in enumerate(away) for j, b in enumerate(away)]
+def _distance(center: Column, precision: Column) -> Column:
+    """Squared Mahalanobis distance of ``vector`` from a centre."""
+    away = [F.col("vector")[i] - center[i] for i in range(len(_PARTS))]
+    terms = [a * b * precision[i * len(_PARTS) + j] for i, a in enumerate(away) for j, b in enumerate(away)]
     return sum(terms[1:], terms[0])
 
 
+def _chance(distance: Column, size: Column) -> Column:
+    """How likely a normal vector of four parts is to lie so far from an estimate by ``size`` documents."""
+    worth = size * _WORTH
+    near, half = 1 / (1 + distance / worth), (worth - 3) / 2
+    return F.when(half > 0, F.pow(near, half) * (1 + half * (1 - near))).otherwise(1.0)
+
+
+def least_determinant(vectors: np.ndarray, starts: int = STARTS) -> tuple[np.ndarray, np.ndarray]:
+    """Mean and covariance of the half of the vectors with the least determinant, the best that the starts lead to."""
+    n, size = vectors.shape
+    half, rng, least = (n + size + 1) // 2, np.random.default_rng(n), LEAST_DEVIATION**2 * np.eye(size)
+    best = (np.inf, vectors.mean(axis=0), np.cov(vectors.T, bias=True).reshape(size, size) if n > 1 else np.zeros((size, size)))
+    for _ in range(starts if half < n else 0):
+        chosen, before = rng.choice(n, size + 1, replace=False), np.inf
+        while True:
+            center, spread = vectors[chosen].mean(axis=0), np.cov(vectors[chosen].T, bias=True)
+            volume = np.linalg.slogdet(spread + least)[1] if len(chosen) == half else np.inf
+            if len(chosen) == half and volume >= before - 1e-9:
+                break
+            before, away = volume, vectors - center
+            found = (before, center, spread)
+            chosen = np.argsort(((away @ np.linalg.inv(spread + least)) * away).sum(axis=1), kind="stable")[:half]
+        best = min(best, found, key=lambda one: one[0])
+    return best[1], best[2] * (_HALF_TO_WHOLE if half < n else 1)
+
+
+def _first_estimate(frame: pd.DataFrame) -> pd.DataFrame:
+    vectors = np.stack(frame["vector"].to_numpy())
+    center, spread = least_determinant(vectors[np.lexsort(vectors.T)])
+    return pd.DataFrame({"group": frame["group"].iloc[:1], "size": frame["size"].iloc[:1], "center": [center], "covariance": [spread.ravel()]})
+
+
 def _precisions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Inverts each group's covariance."""
     for frame in frames:
@@ -156,63 +199,65 @@ def _precisions(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         spread = spread + LEAST_DEVIATION**2 * np.eye(size)
         frame["precision"] = [*np.linalg.inv(spread).reshape(-1, size * size)]
         frame["volume"] = np.linalg.slogdet(spread)[1]
-        yield frame[["group", "center", "precision", "volume"]]
+        yield frame[["group", "size", "center", "precision", "volume"]]
 
 
-def _estimates(moments: DataFrame, path: str) -> DataFrame:
-    """Writes the estimate of each group, a few numbers, and reads it back."""
-    schema = "group string, center array<double>, precision array<double>, volume double"
-    moments.mapInPandas(_precisions, schema).write.parquet(path)
-    return moments.sparkSession.read.parquet(path)
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    """The rows written and read back: a join with sums over its own key can't be split, one with a table can."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.parquet(path)
 
 
 def robust_estimates(counted: DataFrame) -> DataFrame:
-    """Minimum-covariance-determinant centre and precision of each group; the empty group stands for all small ones."""
-    spark, folder, size = counted.sparkSession, new_run_dir(counted.sparkSession, "quality-estimates"), range(len(_PARTS))
-    sound = counted.where(~base_failed()).select(_group().alias("group"), _vector().alias("vector"))
-    sizes = sound.groupBy("group").agg((F.count("*") >= MIN_GROUP).alias("large"))
-    sound = sound.join(sizes, "group").select(F.when(F.col("large"), F.col("group")).otherwise("").alias("group"), "vector")
-    sound.write.parquet(f"{folder}/vectors")
-    sound = spark.read.parquet(f"{folder}/vectors")
-    quartiles = sound.groupBy("group").agg(*(F.percentile_approx(F.col("vector")[i], [0.25, 0.5, 0.75], 10_000).alias(f"q{i}") for i in size))
-    deviations = [(F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349 for i in size]
-    start = quartiles.select(
-        "group",
-        F.array(*(F.col(f"q{i}")[1] for i in size)).alias("center"),
-        F.array(*(deviations[i] ** 2 if i == j else F.lit(0.0) for i in size for j in size)).alias("covariance"),
-    )
-    found = _estimates(start, f"{folder}/0")
-    for step in range(1, MAX_STEPS + 1):
-        placed = sound.join(found, "group").select("group", "vector", "center", _distance().alias("distance"))
-        middle = placed.groupBy("group").agg(F.percentile_approx("distance", 0.5, 10_000).alias("middle"))
-        near = placed.join(middle, "group").where("distance <= middle")
-        away = [F.col("vector")[i] - F.col("center")[i] for i in size]
+    """Minimum-covariance-determinant ``center`` and ``precision`` of each ``group``, and its ``size``."""
+    spark, folder, parts = counted.sparkSession, new_run_dir(counted.sparkSession, "quality-estimates"), range(len(_PARTS))
+    sound = _stored(counted.where(~base_failed()).select(F.explode(F.array(*_groups())).alias("group"), _vector().alias("vector")), f"{folder}/vectors")
+    sizes = sound.groupBy("group").agg(F.count("*").alias("size")).where((F.col("size") >= MIN_GROUP) | (F.col("group") == ""))
+    sizes = _stored(sizes, f"{folder}/sizes")
+    placed = _stored(sound.join(tables.sendable(sizes), "group"), f"{folder}/placed")
+    steps = F.pmod(F.xxhash64("vector"), F.lit(1_000_003)) * F.col("size")
+    sample = placed.where(steps < 1_000_003 * SAMPLE)
+    schema = "group string, size long, center array<double>, covariance array<double>"
+    moments = sample.groupBy("group").applyInPandas(_first_estimate, schema)
+    found = None
+    for step in range(MAX_STEPS + 1):
+        before, inverted = found, "group string, size long, center array<double>, precision array<double>, volume double"
+        found = _stored(moments.mapInPandas(_precisions, inverted), f"{folder}/{step}")
+        if before is not None:
+            change = found.join(before.select("group", F.col("volume").alias("old")), "group").agg(F.max(F.abs(F.col("volume") - F.col("old"))))
+            if (change.first()[0] or 0) < 0.01:
+                break
+        measured = placed.drop("size").join(tables.sendable(found), "group").withColumn("distance", _distance(F.col("center"), F.col("precision")))
+        middle = _stored(measured.groupBy("group").agg(F.percentile_approx("distance", 0.5, 10_000).alias("middle")), f"{folder}/{step}-middle")
+        near = measured.join(tables.sendable(middle), "group").where("distance <= middle")
+        away = [F.col("vector")[i] - F.col("center")[i] for i in parts]
         sums = near.groupBy("group").agg(
             F.first("center").alias("old"),
-            *(F.avg(away[i]).alias(f"m{i}") for i in size),
-            *(F.avg(away[i] * away[j]).alias(f"m{i}_{j}") for i in size for j in size if i <= j),
+            F.first("size").alias("size"),
+            *(F.avg(away[i]).alias(f"m{i}") for i in parts),
+            *(F.avg(away[i] * away[j]).alias(f"m{i}_{j}") for i in parts for j in parts if i <= j),
         )
         moments = sums.select(
             "group",
-            F.array(*(F.col("old")[i] + F.col(f"m{i}") for i in size)).alias("center"),
+            "size",
+            F.array(*(F.col("old")[i] + F.col(f"m{i}") for i in parts)).alias("center"),
             F.array(
-                *(_HALF_TO_WHOLE * (F.col(f"m{min(i, j)}_{max(i, j)}") - F.col(f"m{i}") * F.col(f"m{j}")) for i in size for j in size)
+                *(_HALF_TO_WHOLE * (F.col(f"m{min(i, j)}_{max(i, j)}") - F.col(f"m{i}") * F.col(f"m{j}")) for i in parts for j in parts)
             ).alias("covariance"),
         )
-        before, found = found, _estimates(moments, f"{folder}/{step}")
-        change = found.join(before.select("group", F.col("volume").alias("old")), "group").agg(F.max(F.abs(F.col("volume") - F.col("old"))))
-        if step > 1 and (change.first()[0] or 0) < 0.01:
-            break
     return found.drop("volume")
 
 
 def judge(counted: DataFrame, estimates: DataFrame) -> DataFrame:
-    """The counted documents with ``base_failed``, ``distance`` (null for groups without estimate) and ``kept``."""
-    shared = estimates.where("group = ''").first()
-    own = estimates.withColumnsRenamed({"center": "c1", "precision": "p1"})
+    """The counted documents with ``base_failed``, ``distance`` (null without an estimate) and ``kept``."""
     names = [name for name in counted.columns if name not in ("base_failed", "distance", "kept")]
-    rows = counted.select(*names, _group().alias("group"), _vector().alias("vector")).join(own, "group", "left")
-    other = {name: F.lit(shared[name] if shared else None).cast("array<double>") for name in ("center", "precision")}
-    rows = rows.withColumns({"center": F.coalesce("c1", other["center"]), "precision": F.coalesce("p1", other["precision"])})
-    rows = rows.select(*names, base_failed().alias("base_failed"), _distance().alias("distance"))
-    return rows.withColumn("kept", ~F.col("base_failed") & (F.coalesce("distance", F.lit(0.0)) <= CUTOFF))
+    row = F.struct(*(F.col("`" + name.replace("`", "``") + "`") for name in names))
+    keys = [group.alias(f"group{k}") for k, group in enumerate(_groups())]
+    rows = counted.select(row.alias("row"), base_failed().alias("base_failed"), _vector().alias("vector"), *keys)
+    found = tables.sendable(estimates.select("group", F.struct("size", "center", "precision").alias("estimate")))
+    for k in range(len(keys)):
+        rows = rows.join(found.toDF(f"group{k}", f"estimate{k}"), f"group{k}", "left")
+    rows = rows.withColumn("estimate", F.coalesce(*(f"estimate{k}" for k in range(len(keys)))))
+    rows = rows.withColumn("distance", _distance(F.col("estimate.center"), F.col("estimate.precision")))
+    likely = F.coalesce(_chance(F.col("distance"), F.col("estimate.size")) >= LEAST_CHANCE, F.lit(True))
+    return rows.select(*(F.col("row")[name].alias(name) for name in names), "base_failed", "distance", (~F.col("base_failed") & likely).alias("kept"))

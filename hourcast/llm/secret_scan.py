@@ -27,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hourcast.llm import textbytes
+from hourcast.llm import tables, textbytes
 
 KINDS = ("assign", "access", "hex", "random")
 MIN_LENGTH = 20
@@ -169,9 +169,7 @@ def _find(least: float) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Reco
 def find_secrets(docs: DataFrame) -> DataFrame:
     """The documents with ``secrets``, a list of (kind, start, end), and ``masked``, the text without them."""
     docs = docs.drop("secrets", "masked")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    schema = ", ".join([*fields, "secrets array<struct<kind:string,start:long,end:long>>", "masked string"])
-    return docs.mapInArrow(_find(least_surprise(docs)), schema)
+    return docs.mapInArrow(_find(least_surprise(docs)), tables.extended(docs, "secrets array<struct<kind:string,start:long,end:long>>, masked string"))
 
 
 def report(found: DataFrame) -> DataFrame:

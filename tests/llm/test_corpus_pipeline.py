@@ -32,3 +32,20 @@ def test_stages_take_an_empty_table(spark, scratch_dir):
     spark.createDataFrame([], schema).write.parquet(f"{scratch_dir}/documents.parquet")
     spark.createDataFrame([], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
     assert corpus_pipeline.run(spark, scratch_dir).count() == 0
+
+
+def test_extra_columns_of_any_name_come_through(spark, scratch_dir):
+    """Columns named like those that the stages make, and oddly named ones, keep their values."""
+    draw = random.Random(3)
+    names = "group vector center precision size n_words kept distance base_failed node root own language estimate group0 row id kept_node secrets masked hit_items hit_spans class_id c1 _node label key bands copies".split()
+    names += ["a b", "x.y", "q`t"]
+    texts = [" ".join("".join(draw.choice("etaoinshr") for _ in range(draw.randint(2, 8))) for _ in range(90)) for _ in range(80)]
+    rows = [(i, text, "en", "s", len(text), *(f"{name} {i}" for name in names)) for i, text in enumerate(texts)]
+    base = ["doc_id", "text", "lang", "source", "n_chars"]
+    docs = spark.createDataFrame(rows, [*base, *names])
+    spark.createDataFrame([(1, "no passage of any document")], "item_id long, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        found = stage(spark, docs, scratch_dir)
+        assert found.columns == docs.columns, name
+        assert sorted(map(tuple, found.collect())) == rows, name
+    assert corpus_pipeline.STAGES[-1][1](spark, docs, scratch_dir).count() == len(rows)

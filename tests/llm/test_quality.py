@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import itertools
 import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow as pa
 
 from hourcast.llm import quality
@@ -47,3 +49,22 @@ def test_an_empty_table(spark):
     docs = spark.createDataFrame([], "doc_id long, text string, lang string, source string")
     counted = quality.with_counts(docs)
     assert quality.judge(counted, quality.robust_estimates(counted)).count() == 0
+
+
+def test_the_least_determinant_is_that_of_all_halves():
+    rng = np.random.default_rng(6)
+    for n in (9, 11):
+        vectors = rng.normal(size=(n, 4)) + 5 * (rng.random((n, 1)) < 0.3)
+        least = quality.LEAST_DEVIATION**2 * np.eye(4)
+        halves = itertools.combinations(range(n), (n + 5) // 2)
+        best = min(np.linalg.slogdet(np.cov(vectors[list(half)].T, bias=True) + least)[1] for half in halves)
+        _, spread = quality.least_determinant(vectors, starts=300)
+        assert np.isclose(np.linalg.slogdet(spread / quality._HALF_TO_WHOLE + least)[1], best)
+
+
+def test_small_groups_keep_ordinary_documents(spark):
+    """Sources of every size hold ordinary texts only; nothing is rejected."""
+    draw = random.Random(4)
+    rows = [(i, made_up_text(draw, [";", "-"]), "en", f"s{int(i ** 0.5)}") for i in range(900)]
+    counted = quality.with_counts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string"))
+    assert quality.judge(counted, quality.robust_estimates(counted)).where("not kept").count() == 0
