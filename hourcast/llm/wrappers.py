@@ -11,8 +11,10 @@ From a host's wrapper follows where its article stands: the ``article`` or ``mai
 else the element that holds most of the text outside menus, forms and the like.
 
 A wrapper also keeps digests of the texts in each kind of element. Texts that differ between
-pages are slots; a text that all pages with such an element share is part of the template
-and left out, if those pages differ elsewhere. A page of template text alone keeps it.
+pages are slots; a text that all pages with such an element share, three different ones or more,
+is part of the template and left out. Headings, list items, cells and quotations are never
+template: articles share them too. Nor are half of a page's blocks or more, for then its
+article is a revised copy.
 
 Odd input: a null or empty page has an empty text; so does one without a body text. A null
 url is a host of its own. Repeated rows are extracted each by itself. Unclosed tags end
@@ -34,6 +36,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 GROUPS = 64
+LEAST_PAGES = 3
+_SHARED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption blockquote pre".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|textarea|select|title)\b.*?(?:</\1\s*>|\Z)"
@@ -46,8 +50,11 @@ _INLINE = frozenset("a abbr b bdi bdo cite code del dfn em font i ins kbd mark q
 _CLOSES_ITSELF = {"li": {"ul", "ol", "menu"}, "tr": {"table"}, "td": {"tr", "table"}, "th": {"tr", "table"}, "dt": {"dl"}, "dd": {"dl"}, "option": set()}
 _ASIDE_TAGS = frozenset("nav header footer aside form button dialog".split())
 _ASIDE_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|menu|nav\w*|breadcrumbs?|header|footer|sidebar"
-    r"|aside|widget|related|share|social|comments?|respond|replies|newsletter|subscribe|login|search)(?:$|[\s_-])",
+    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|menu|nav\w*|breadcrumbs?|footer|sidebar"
+    r"|aside|widget|share|social|comments?|respond|replies|newsletter|subscribe)(?:$|[\s_-])"
+    # These words also name parts of articles, so they count alone or beside a word of the page's frame.
+    r"|(?<!\S)(?:(?:(?:site|page|main|top|global)[_-])?header|related(?:[_-](?:posts?|articles?|links?|stories|content|items?|pages?|news))?"
+    r"|(?:login|search)(?:[_-](?:form|box|bar|panel|link|button))?)(?!\S)",
     re.IGNORECASE,
 )
 #: Names that tell how a page is laid out, not what stands in the element.
@@ -110,32 +117,33 @@ def _kind(path: tuple[str, ...]) -> str:
 
 
 def page_texts(found: Iterable[tuple[tuple[str, ...], str]]) -> dict[str, list]:
-    """By kind of element: the least and the greatest digest of the pages that have it, and digests of its texts."""
+    """By kind of element: digests of different pages that have it, ``LEAST_PAGES`` at most, and of its texts."""
     texts: dict[str, set[str]] = {}
     whole, own_part = [], []
     for path, raw in found:
         if not any(_aside(label, False) for label in path) and (text := _clean(raw)):
             kind = _kind(path)
-            texts.setdefault(_digest(kind), set()).add(_digest(f"{kind}\n{text}"))
+            if not _SHARED_TAGS & {*kind.split()}:
+                texts.setdefault(_digest(kind), set()).add(_digest(f"{kind}\n{text}"))
             whole.append(text)
             if not any(_aside(label) for label in path):
                 own_part.append(text)
     page = _digest("\n".join(own_part or whole))  # pages that differ in adverts only are the same
-    return {kind: [page, page, sorted(own)] for kind, own in texts.items()}
+    return {kind: [[page], sorted(own)] for kind, own in texts.items()}
 
 
 def align_texts(one: dict[str, list], other: dict[str, list]) -> dict[str, list]:
     """The texts that the pages of both sides share; those that differ become slots."""
     both = one | other
     for kind in one.keys() & other.keys():
-        (a, b, mine), (c, d, others) = one[kind], other[kind]
-        both[kind] = [min(a, c), max(b, d), sorted({*mine} & {*others})]
+        (pages, mine), (more, others) = one[kind], other[kind]
+        both[kind] = [sorted({*pages, *more})[:LEAST_PAGES], sorted({*mine} & {*others})]
     return both
 
 
 def template_texts(texts: dict[str, list]) -> list[str]:
-    """Digests of the texts that different pages share."""
-    return [text for least, greatest, own in texts.values() if least != greatest for text in own]
+    """Digests of the texts that enough different pages share."""
+    return [text for pages, own in texts.values() if len(pages) == LEAST_PAGES for text in own]
 
 
 def form(found: Iterable[tuple[tuple[str, ...], str]]) -> list:
@@ -242,7 +250,9 @@ def main_text(page: str, article: str, template: Collection[str] = ()) -> str:
 
     kept = texts(True, True) or texts(False, True) or texts(False, False)
     own_texts = [(kind, text) for kind, text in kept if _digest(f"{kind}\n{text}") not in template] if template else kept
-    return "\n\n".join(text for _, text in own_texts or kept)
+    if 2 * len(own_texts) <= len(kept):
+        own_texts = kept
+    return "\n\n".join(text for _, text in own_texts)
 
 
 def _fold(frame: pd.DataFrame) -> pd.DataFrame:

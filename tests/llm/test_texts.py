@@ -45,6 +45,24 @@ def test_texts_that_all_pages_of_a_host_share_are_left_out(spark):
     assert texts[20] == "Tea 20\n\nRead our offers!\n\nOne 20\n\nCall us\n\nTwo 20"
 
 
+def test_articles_keep_what_they_share_with_others(spark):
+    """Revised copies, common headings, list items and quotations come out whole; so do sections named like parts of articles."""
+    words = [f"Part {k} of the article tells of tea." for k in range(6)]
+    inner = "<h2>Summary</h2><ul><li>Flour</ul><blockquote><p>To be or not to be</p></blockquote>"
+    pages = [(i, "https://a.example/", f"<article>{''.join(f'<p>{word}</p>' for word in words)}{f'<p>Update {i}</p>' * (i > 0)}</article>") for i in range(4)]
+    pages += [(i, "https://b.example/", f"<article><h1>Cake {i}</h1><p>Bake {i}</p>{inner}<p>Eat {i}</p><p>Enjoy {i}</p></article>") for i in range(10, 16)]
+    named = "<section class='related-work'><p>Others wrote on tea.</p></section><div class='login-guide'><p>Log in first.</p></div>"
+    pages += [(20, "https://c.example/", f"<article><div class='post-header'><h1>Tea</h1></div>{named}<div class='related-posts'><p>no</p></div></article>")]
+    pages += [(21, "https://d.example/", "<body><div class='post-header'><h1>Tea</h1></div><div class='text'><p>One</p><p>Two</p></div></body>")]
+    found = {r.page_id: r.text.split("\n\n") for r in wrappers.extract_articles(spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    for i in range(4):
+        assert found[i] == [*words, *([f"Update {i}"] if i else [])]
+    for i in range(10, 16):
+        assert found[i] == [f"Cake {i}", f"Bake {i}", "Summary", "Flour", "To be or not to be", f"Eat {i}", f"Enjoy {i}"]
+    assert found[20] == ["Tea", "Others wrote on tea.", "Log in first."]
+    assert found[21][-2:] == ["One", "Two"]
+
+
 def test_permutations_are_bijections_with_an_inverse():
     for size in (1, 2, 10, 97, 1000):
         moved = [pseudonyms.permuted(i, size, b"k") for i in range(size)]
