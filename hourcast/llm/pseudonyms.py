@@ -4,7 +4,8 @@ A value found in a text, such as a card number, is read as a number below the co
 values of its format and moved by a keyed Feistel permutation of that range. Equal values
 get equal pseudonyms in all documents, different values different ones, and only the key
 leads back. Each value ends where its format ends, so values side by side stay apart.
-Card numbers need a right check digit and keep one.
+Card numbers need a right check digit and keep one. Digits without any mark between them count
+as a phone number only if they begin with a zero or a word such as "call" stands before them.
 
 Odd input: a null text stays null, an empty one empty. Repeated rows give equal results.
 Extra columns are kept, save those named like a result column. An empty table gives no
@@ -22,6 +23,8 @@ from datetime import date
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from hourcast.llm import tables
+
 _ROUNDS = 8
 _FIRST_DAY, _DAYS = date(1900, 1, 1).toordinal(), date(2100, 1, 1).toordinal() - date(1900, 1, 1).toordinal()
 _DIGITS, _LOWER, _UPPER = "0123456789", "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -34,13 +37,20 @@ _ACCOUNT_SIZES = {
 #: Digits of a phone number after the country code, where the country has one length.
 _PHONE_SIZES = {8: "45 47 65 852", 9: "27 33 34 41 48 61 351 420 421", 10: "1 7 44 52 57 63 90 91 92", 11: "86"}
 _ADDRESS = r"\d{1,3}(?:\.\d{1,3}){3}(?![\d]|\.\d)"
-_DATE = r"(?:(?:19|20)\d\d-\d\d-\d\d|\d\d[./](?:0\d|1[0-2])[./](?:19|20)\d\d)(?!\d)"
+_MONTHS = "January February March April May June July August September October November December".split()
+_MONTH = "|".join(f"{name}|{name[:3]}" for name in _MONTHS)
+_DATE = r"(?:(?:19|20)\d\d-\d\d-\d\d|\d{1,2}(?P<between>[./])\d{1,2}(?P=between)(?:19|20)\d\d)(?!\d)"
+_WRITTEN_DATE = rf"(?:(?:{_MONTH})\.? \d{{1,2}},? |\d{{1,2}}\.? (?:{_MONTH})\.?,? )(?:19|20)\d\d(?!\d)"
+#: The country codes of one and two digits; all others have three.
+_CODE = re.compile(r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}")
+#: What makes digits without any mark a personal number, if it stands right before them.
+_SIGN = re.compile(r"(?:\b(?:tel|phone|telephone|mobile|cell|fax|call|dial|ssn|sms|whatsapp)\b[^\w\n]{0,3}(?:(?:no|nr|number|is|at|us|me)\b[^\w\n]{0,3}){0,2})$", re.IGNORECASE)
 _CARD = r"(?:\d{13,19}|(?:\d{4} ){3}\d{4}|(?:\d{4}-){3}\d{4}|\d{4}[ -]\d{6}[ -]\d{4,5})(?![\dA-Za-z])"
 _ACCOUNT = "|".join(
     [rf"(?:{codes.replace(' ', '|')})\d\d(?: ?[A-Z0-9]){{{size - 4}}}(?![A-Za-z0-9])" for size, codes in _ACCOUNT_SIZES.items()]
     + [r"[A-Z]{2}\d\d(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?(?![A-Za-z0-9])"]
 )
-_NEXT = rf"{_ADDRESS}|{_DATE}|{_CARD}|\(?\d{{3}}\)? ?-?\d{{2,3}}-\d{{4}}|0\d{{2,4}}[ /]\d{{4}}|0\d(?: \d\d){{4}}|\d{{8}}"
+_NEXT = rf"{_ADDRESS}|{_DATE.replace('(?P<between>[./])', '[./]').replace('(?P=between)', '[./]')}|{_CARD}|\(?\d{{3}}\)? ?-?\d{{2,3}}-\d{{4}}|0\d{{2,4}}[ /]\d{{4}}|0\d(?: \d\d){{4}}|\d{{8}}"
 _PHONE = "|".join(
     [rf"\+(?:{codes.replace(' ', '|')})(?: ?\(0\))?(?:[ ()./-]{{0,2}}\d){{{size}}}(?![\dA-Za-z]|\.\d)" for size, codes in _PHONE_SIZES.items()]
     + [
@@ -63,7 +73,7 @@ _PHONE = "|".join(
 )
 _VALUE = re.compile(
     r"(?P<email>[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,})"
-    rf"|(?<![\d.])(?P<address>{_ADDRESS})|(?<!\d)(?P<date>{_DATE})"
+    rf"|(?<![\d.])(?P<address>{_ADDRESS})|(?<!\d)(?P<date>{_DATE})|(?<![A-Za-z\d])(?P<written>{_WRITTEN_DATE})"
     rf"|(?<![\dA-Za-z])(?=[+(\d]|[A-Z]{{2}}\d)(?:(?P<account>{_ACCOUNT})|(?P<card>{_CARD})|(?<!\d\.)(?P<phone>{_PHONE}))",
     re.ASCII,
 )
@@ -112,6 +122,27 @@ def check_digit(digits: str) -> int:
     return -sum(d // 10 + d % 10 for d in doubled) % 10
 
 
+def _moved_date(value: str, key: bytes) -> str | None:
+    """Another date in the same form. Of day and month in digits the day comes first, if that is a date."""
+    parts = re.findall(r"\d+|[A-Za-z]+", value)
+    orders = ["ymd"] if len(parts[0]) == 4 else ["mdy"] if parts[0].isalpha() else ["dmy", "mdy"]
+    for order in orders:
+        numbers = {unit: int(part) if part.isdigit() else 1 + [name[:3] for name in _MONTHS].index(part[:3]) for unit, part in zip(order, parts, strict=True)}
+        try:
+            day = date(numbers["y"], numbers["m"], numbers["d"]).toordinal() - _FIRST_DAY
+        except ValueError:
+            continue
+        new = date.fromordinal(permuted(day, _DAYS, key) + _FIRST_DAY)
+        units = {"y": new.year, "m": new.month, "d": new.day}
+        moved = []
+        for unit, part in zip(order, parts, strict=True):
+            name = _MONTHS[new.month - 1]
+            moved.append(f"{units[unit]:0{len(part)}}" if part.isdigit() else name if part in _MONTHS else name[:3])
+        found = iter(moved)
+        return re.sub(r"\d+|[A-Za-z]+", lambda _: next(found), value)
+    return None
+
+
 def pseudonym(kind: str, value: str, key: bytes) -> str | None:
     """The pseudonym of a value of a kind, or None for what isn't a valid one."""
     if kind == "email":
@@ -123,15 +154,8 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
             return None
         moved = permuted(int.from_bytes(bytes(parts), "big"), 1 << 32, key)
         return ".".join(map(str, moved.to_bytes(4, "big")))
-    if kind == "date":
-        year_first, between = value[4] == "-", value[2] if value[4] != "-" else "-"
-        parts = [int(part) for part in re.split("[-./]", value)]
-        try:
-            day = date(*(parts if year_first else parts[::-1])).toordinal() - _FIRST_DAY
-        except ValueError:
-            return None
-        new = date.fromordinal(permuted(day, _DAYS, key) + _FIRST_DAY)
-        return new.isoformat() if year_first else f"{new.day:02}{between}{new.month:02}{between}{new.year}"
+    if kind in ("date", "written"):
+        return _moved_date(value, key)
     if kind == "account":
         compact = value.replace(" ", "")
         if int("".join(str(int(c, 36)) for c in compact[4:] + compact[:4])) % 97 != 1:
@@ -146,8 +170,10 @@ def pseudonym(kind: str, value: str, key: bytes) -> str | None:
             return None
         body = _permuted_text(digits[:-1], key)
         new = f"{body}{check_digit(body)}"
-    else:
-        new = _permuted_text(digits, key)
+    else:  # the country code stays, and with it or without, or a leading zero, a number has one pseudonym
+        start = _CODE.match(digits).end() if value[0] == "+" else int(len(digits) == 11 and digits[0] == "1")
+        start += digits[start] == "0"
+        new = digits[:start] + _permuted_text(digits[start:], key)
     moved = iter(new)
     return "".join(next(moved) if c in _DIGITS else c for c in value)
 
@@ -156,6 +182,9 @@ def replaced(text: str, key: bytes) -> tuple[str, int]:
     """The text with pseudonyms, and their number. Inside what isn't a valid value the search goes on."""
     parts, done, at, found = [], 0, 0, 0
     while m := _VALUE.search(text, at):
+        if m.lastgroup == "phone" and m[0].isdigit() and m[0][0] != "0" and not _SIGN.search(text[max(0, m.start() - 40) : m.start()]):
+            at = m.end()  # a quantity
+            continue
         new = pseudonym(m.lastgroup, m[0], key)
         if new is None and m.lastgroup == "card" and (longer := _LONG_CARD.match(text, m.start())):
             m, new = longer, pseudonym("card", longer[0], key)
@@ -184,5 +213,4 @@ def _replace(key: bytes) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.Rec
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """The documents with pseudonyms in ``text`` and their number in ``n_pseudonyms``; ``key`` has 1 to 64 bytes."""
     docs = docs.drop("n_pseudonyms")
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in docs.schema]
-    return docs.mapInArrow(_replace(key), ", ".join([*fields, "n_pseudonyms long"]))
+    return docs.mapInArrow(_replace(key), tables.extended(docs, "n_pseudonyms long"))

@@ -63,6 +63,21 @@ def test_articles_keep_what_they_share_with_others(spark):
     assert found[21][-2:] == ["One", "Two"]
 
 
+def test_dates_in_all_written_forms_move_and_quantities_stay():
+    """The personal values are made up for the test."""
+    for form in ("01/25/1980", "1/5/1980", "January 5, 1980", "5 March 1980", "Feb 29, 1980", "7.5.1980", "25.01.1980"):
+        new, n = pseudonyms.replaced(f"born {form}, they say", b"key")
+        assert n == 1 and form not in new and pseudonyms._VALUE.search(new)
+    for text in ("a population of 1380004385", "a budget of 12345678 euros", "13/25/1980", "May 1980", "room 12"):
+        assert pseudonyms.replaced(text, b"key") == (text, 0)
+    new, n = pseudonyms.replaced("call 5551234567 or 0171234567, phone number: 5551234567", b"key")
+    assert n == 3 and new.split()[1] == new.split()[-1] != "5551234567"
+    new, _ = pseudonyms.replaced("+1 (555) 123-4567 and 1-555-123-4567 and (555) 123-4567; +44 (0)20 7946 0958 and 020 7946 0958", b"key")
+    assert new.startswith("+1 (") and "+44 (0)" in new
+    numbers = ["".join(c for c in part if c.isdigit()) for part in new.replace(";", " and").split(" and ")]
+    assert numbers[0] == numbers[1] == "1" + numbers[2] and numbers[3] == "44" + numbers[4]
+
+
 def test_permutations_are_bijections_with_an_inverse():
     for size in (1, 2, 10, 97, 1000):
         moved = [pseudonyms.permuted(i, size, b"k") for i in range(size)]
