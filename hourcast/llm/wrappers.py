@@ -35,8 +35,12 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.session import new_run_dir
+
 GROUPS = 64
 LEAST_PAGES = 3
+#: Up to this size the hosts' articles are sent to every task, and pages stay where they are.
+MOST_SENT_BYTES = 32 << 20
 _SHARED_TAGS = frozenset("h1 h2 h3 h4 h5 h6 li dt dd td th caption figcaption blockquote pre".split())
 
 _TOKEN = re.compile(
@@ -298,6 +302,11 @@ def extract_articles(pages: DataFrame) -> DataFrame:
             found = [main_text(*row) for row in zip(frame["html"], frame["article"], map(set, frame["template"]), strict=True)]
             yield pd.DataFrame({"page_id": frame["page_id"], "url": frame["url"], "text": found})
 
-    articles = host_wrappers(pages).mapInPandas(labels, "host string, article string, template array<string>")
+    spark, path = pages.sparkSession, new_run_dir(pages.sparkSession, "host-articles")
+    host_wrappers(pages).mapInPandas(labels, "host string, article string, template array<string>").write.parquet(path)
+    articles = spark.read.parquet(path)
+    size = articles.agg(F.sum(100 + F.length("host") + F.length("article") + 20 * F.size("template"))).first()[0] or 0
+    if size <= MOST_SENT_BYTES:  # else both sides are dealt out by host, and a join of stored rows can be split
+        articles = F.broadcast(articles)
     schema = f"page_id {pages.schema['page_id'].dataType.simpleString()}, url string, text string"
     return pages.join(articles, "host").mapInPandas(texts, schema).withColumn("n_chars", F.length("text").cast("long"))
