@@ -25,7 +25,7 @@ from itertools import compress
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hourcast.llm import textbytes
@@ -222,7 +222,10 @@ def find_runs(docs: DataFrame, min_length: int = MIN_LENGTH, min_repeats: int =
 
 def report(found: DataFrame) -> DataFrame:
     """Number of runs, the run that repeats its period most often, and digests of the runs and of the collapsed text."""
-    more = lambda best, run: best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+
+    def more(best: Column, run: Column) -> Column:
+        return best.isNull() | (run["length"] * best["period"] > best["length"] * run["period"])
+
     none = F.lit(None).cast("struct<start: long, length: long, period: long>")
     best = F.aggregate("runs", none, lambda best, run: F.when(more(best, run), run).otherwise(best))
     lines = F.transform("runs", lambda run: F.concat_ws(",", run["start"], run["length"], run["period"]))
