@@ -69,6 +69,11 @@ class Moments:
     yy: float  # sum of squared centred labels
     extra: dict = field(default_factory=dict)
 
+    def only(self, columns: Sequence[str]) -> Moments:
+        """The statistics for some of the inputs, so that one pass serves fits on different ones."""
+        at = [self.columns.index(c) for c in columns]
+        return Moments([*columns], self.n, self.mean_x[at], self.scale_x[at], self.mean_y, self.zz[np.ix_(at, at)], self.zy[at], self.yy)
+
 
 def moments(df: DataFrame, columns: Sequence[str], label_col: str = LABEL) -> Moments:
     """Two aggregation passes over ``df``: means and deviations, then cross products."""

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hourcast.operators.windows import hour_index
 
 
 def _hour():
@@ -61,6 +62,29 @@ def daily_peak_markers(daily: DataFrame, markers: DataFrame, keys: Sequence[str]
     )
 
 
+def decompose(
+    df: DataFrame,
+    local_time: Column,
+    keys: Sequence[str] = ("subba",),
+    value_col: str = "demand_mwh",
+    period_col: str = "period",
+) -> DataFrame:
+    """Add ``trend``, ``seasonal`` and ``remainder``, which sum to the value.
+
+    The trend is the mean over the week around an hour (84 hours back, 83 ahead), passing
+    over missing hours, and NULL where the series doesn't span that week. The seasonal part is the mean
+    distance from the trend at the same weekday and hour of ``local_time``. Both windows lie
+    within a series, so one exchange serves them.
+    """
+    keys, hour = list(keys), hour_index(period_col)
+    series, week = Window.partitionBy(*keys), Window.partitionBy(*keys).orderBy(hour).rangeBetween(-84, 83)
+    inside = (hour - 84 >= F.min(hour).over(series)) & (hour + 83 <= F.max(hour).over(series))
+    rows = df.withColumn("trend", F.when(inside, F.avg(value_col).over(week)))
+    alike = Window.partitionBy(*keys, F.weekday(local_time), F.hour(local_time))
+    rows = rows.withColumn("seasonal", F.avg(F.col(value_col) - F.col("trend")).over(alike))
+    return rows.withColumn("remainder", F.col(value_col) - F.col("trend") - F.col("seasonal"))
+
+
 def hourly_gaps(df: DataFrame, keys: Sequence[str] = ("subba",), period_col: str = "period") -> DataFrame:
     """Runs of missing hours between each series' first and last hour.
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hourcast.config import LAGS, ROLLING_WINDOWS
-
+from hourcast.session import stored
 
 
 def _epoch():
@@ -99,6 +99,17 @@ def chronological_split(
     return df.withColumn(split_col, F.when(pos <= cut, F.lit("train")).otherwise(F.lit("test")))
 
 
+def shared_split(df: DataFrame, period_col: str = "period", train_fraction: float = 0.8, split_col: str = "split") -> DataFrame:
+    """Label rows by one cut for all series: the first ``floor(n * train_fraction)`` of the n distinct hours are 'train'.
+
+    No series is then trained on hours after those that another is tested on. The distinct hours
+    are held as one array, whose length follows the time span (8,760 a year) and not the rows.
+    """
+    hours = df.agg(F.array_sort(F.collect_set(period_col)).alias("hours"))
+    last = hours.select(F.get("hours", F.floor(F.size("hours") * F.lit(train_fraction)).cast("int") - 1)).scalar()
+    return df.withColumn(split_col, F.when(F.col(period_col) <= last, F.lit("train")).otherwise(F.lit("test")))
+
+
 def nested_split(
     df: DataFrame,
     keys: Sequence[str] = ("subba",),
@@ -132,3 +143,20 @@ def split_sizes(df: DataFrame, keys: Sequence[str] = ("subba",), split_col: str
         F.count_if(s == "tune_train").alias("n_tune_train"),
         F.count_if(s == "tune_val").alias("n_tune_val"),
     )
+
+
+def running_totals(df: DataFrame, keys: Sequence[str], order_col: str, columns: Sequence[str]) -> DataFrame:
+    """Replace each of ``columns`` by its sum up to the row, by ``order_col`` within ``keys``.
+
+    A group may be larger than a task holds: rows are dealt out by ranges of key and order, summed
+    within each range, and raised by the totals of the group's earlier ranges. ``order_col`` must
+    be unique within a group.
+    """
+    keys, ranged = list(keys), df.repartitionByRange(*keys, order_col).withColumn("__range", F.spark_partition_id())
+    ranged = stored(ranged, "ranges")  # the ranges are drawn from a sample, so they are kept for both passes
+    earlier = Window.partitionBy(*keys).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    sums = ranged.groupBy(*keys, "__range").agg(*(F.sum(c).alias(f"__{c}") for c in columns))
+    sums = sums.withColumns({f"__{c}": F.coalesce(F.sum(f"__{c}").over(earlier), F.lit(0)) for c in columns})
+    so_far = Window.partitionBy(*keys, "__range").orderBy(order_col).rowsBetween(Window.unboundedPreceding, 0)
+    totals = ranged.withColumns({c: F.sum(c).over(so_far) for c in columns}).join(sums, [*keys, "__range"])
+    return totals.withColumns({c: F.col(c) + F.col(f"__{c}") for c in columns}).select(df.columns)

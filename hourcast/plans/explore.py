@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hourcast.config import DEMAND_TYPE_NAME
+from hourcast.functions.timezones import utc_to_local
 from hourcast.operators import feed_quality, profile, series
 from hourcast.plans.staging import staged_demand, typed_demand_records
 from hourcast.session import stored
@@ -56,6 +57,14 @@ def demand_daily_peaks(spark: SparkSession, root: str) -> DataFrame:
     return series.daily_peak_markers(daily, read_table(spark, root, "chart_markers"))
 
 
+def demand_seasonality(spark: SparkSession, root: str) -> DataFrame:
+    """Each series' demand as trend, weekly pattern in its area's local time, and remainder."""
+    areas = read_table(spark, root, "balancing_areas").select("respondent", "timezone")
+    demand = staged_demand(spark, root).join(F.broadcast(areas), "respondent")  # one row for each balancing area
+    parts = series.decompose(demand, utc_to_local("period", F.col("timezone")))
+    return parts.select("subba", "period", "demand_mwh", "trend", "seasonal", "remainder")
+
+
 def demand_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Runs of missing hours in each series."""
     return series.hourly_gaps(staged_demand(spark, root))

@@ -8,9 +8,12 @@ per measure. Both are unpacked on the executors with array functions.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from hourcast.functions.timezones import utc_candidates, utc_to_local
 from hourcast.functions.weather import nan_to_null
 
 MEASURES = ["temperature_2m", "precipitation", "rain", "snowfall"]
@@ -108,8 +111,6 @@ def local_stamp_conversions(stamps: DataFrame, tz_col: str = "timezone", local_c
     distinct pair; the pairs are bounded by zones x hours of the span, not by
     the number of payloads that repeat them.
     """
-    from hourcast.functions.timezones import utc_candidates
-
     pairs = stamps.select(tz_col, local_col).distinct()
     local = F.to_timestamp_ntz(F.col(local_col), F.lit(LOCAL_STAMP_FORMAT))
     status, earlier, later = utc_candidates(local, F.col(tz_col))
@@ -123,13 +124,14 @@ def local_stamp_conversions(stamps: DataFrame, tz_col: str = "timezone", local_c
     )
 
 
-def payload_hours(payloads: DataFrame) -> DataFrame:
+def payload_hours(payloads: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Hours of each valid payload with local stamps converted to UTC.
 
     A wall-clock stamp that occurs twice in one payload (clocks going back)
     is the earlier UTC instant at its first position and the later one at
     its second. A stamp the zone skips moves forward by the jump. Returns
-    pull_id, point_id, pulled_at, pos, local_time, period (UTC) and the measures.
+    pull_id, point_id, pulled_at, pos, local_time, period (UTC), the measures and
+    the payload columns named in ``keep``.
     """
     good = distinct_payloads(payloads).where(payload_lengths_equal())
     repeat_flags = F.transform(
@@ -139,13 +141,9 @@ def payload_hours(payloads: DataFrame) -> DataFrame:
         *[F.col(f"hourly.{name}").alias(name) for name in ["time", *MEASURES]],
         repeat_flags.alias("repeat"),
     )
-    rows = good.select(
-        "pull_id", "point_id", "pulled_at", "timezone", F.posexplode(zipped).alias("pos", "z")
-    ).select(
-        "pull_id",
-        "point_id",
-        "pulled_at",
-        "timezone",
+    own = list(dict.fromkeys(["pull_id", "point_id", "pulled_at", "timezone", *keep]))
+    rows = good.select(*own, F.posexplode(zipped).alias("pos", "z")).select(
+        *own,
         F.col("pos").cast("int").alias("pos"),
         F.col("z.time").alias("local_time"),
         F.col("z.repeat").alias("repeat"),
@@ -155,10 +153,22 @@ def payload_hours(payloads: DataFrame) -> DataFrame:
     joined = rows.join(conversions, ["timezone", "local_time"], "left")
     utc = F.when(F.col("repeat"), F.col("__second")).otherwise(F.col("__first"))
     return joined.select(
-        "pull_id", "point_id", "pulled_at", "pos", "local_time", utc.alias("period"), *MEASURES
+        "pull_id", "point_id", "pulled_at", "pos", "local_time", utc.alias("period"), *MEASURES, *keep
     )
 
 
 def drop_future(hours: DataFrame, period_col: str = "period", as_of_col: str = "pulled_at") -> DataFrame:
     """Keep hours at or before the pull time (not truncated); later hours are forecasts."""
     return hours.where(F.col(period_col) <= F.col(as_of_col))
+
+
+def whole_local_days(payloads: DataFrame, as_of: dt.datetime, past_days: int = 2) -> DataFrame:
+    """Payload hours of the local day of ``as_of`` (naive UTC) and of the ``past_days`` before it.
+
+    Days run from midnight to midnight in each payload's zone, so hours of today that are
+    still to come stay. Adds ``local_day`` to the columns of ``payload_hours``.
+    """
+    hours = payload_hours(payloads, keep=("timezone",))
+    today = utc_to_local(F.lit(as_of).cast("timestamp_ntz"), F.col("timezone")).cast("date")
+    day = F.to_timestamp_ntz("local_time", F.lit(LOCAL_STAMP_FORMAT)).cast("date")
+    return hours.where(day.between(F.date_sub(today, past_days), today)).withColumn("local_day", day)
