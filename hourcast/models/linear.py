@@ -111,10 +111,13 @@ def moments_by(df: DataFrame, columns: Sequence[str], key: Column, label_col: st
                 _, mean, scale = groups[name]
                 z = (values[at] - mean) / np.append(scale, 1.0)
                 sums[name] = sums.get(name, 0.0) + z.T @ z
-        yield pd.DataFrame({"key": [*sums], "products": [m[upper] for m in sums.values()]})
+        if sums:  # a partition may have no rows
+            yield pd.DataFrame({"key": [*sums], "products": [m[upper] for m in sums.values()]})
 
     parts = rows.mapInPandas(products, "key string, products array<double>")
-    totals = parts.groupBy("key").agg(F.array(*(F.sum(F.col("products")[i]) for i in range(len(upper[0])))).alias("products"))
+    # one sum over rows of single products: a sum for each product would make a plan of hundreds of expressions
+    totals = parts.select("key", F.posexplode("products").alias("at", "product")).groupBy("key", "at").agg(F.sum("product").alias("total"))
+    totals = totals.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("at", "total")))["total"].alias("products"))
     found = {}
     for row in totals.collect():
         n, mean, scale = groups[row["key"]]

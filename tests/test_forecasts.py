@@ -54,6 +54,12 @@ def test_pooled_statistics_equal_those_of_all_rows(spark):
         np.testing.assert_allclose(getattr(joined, name), getattr(whole, name), atol=1e-9)
 
 
+def test_statistics_pass_over_partitions_without_rows(spark):
+    df = spark.range(12, numPartitions=6).selectExpr("double(id) AS a", "double(id * 2) AS y").where("a < 4")
+    found = linear.moments(df, ["a"], "y")
+    assert found.n == 4 and linear.fit_least_squares(found).coef == pytest.approx([2.0])
+
+
 def test_day_ahead_forecast(spark, sf001):
     found = forecasts.day_ahead_forecast(spark, sf001).toPandas()
     assert len(found) and not found.duplicated(["subba", "period"]).any()
