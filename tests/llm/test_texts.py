@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+import textwrap
 
 import pytest
 
@@ -150,3 +152,24 @@ def test_full_licence_texts_are_known(spark, scratch_dir):
     spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{scratch_dir}/documents.parquet")
     found = {(r.doc_id, r.line, r.licence) for r in queries.licence_matches(spark, scratch_dir).collect()}
     assert {(k, 0, name) for k, name in enumerate(names)} | {(50, 1, "MIT")} <= found
+
+
+def test_licences_match_however_they_are_set(spark):
+    """Every known text in other line widths, capitals, list marks, spellings and copyright lines, and none with a word more."""
+    draw, known = random.Random(3), licences.known_licences()
+    owners = ["Copyright Ann Smith, 2020", "Copyright The Tea Authors", "(C) Ann Smith 2020", "# Copyright: 1999-2003 Bob", "© Bob", "Portions copyright (c) Ann\nAll rights reserved."]
+    rows = []
+    for name, text in known:
+        parts, width = re.split(r"\n\s*\n", text), draw.randint(40, 100)  # a copyright line stays a line
+        new = "\n\n".join(part if re.search(r"(?i)copyright \(c\)", part) else textwrap.fill(" ".join(part.split()), width) for part in parts)
+        new = new.replace("icense", "icence").replace("opyright holder", "opyright owner")
+        new = new.upper() if draw.random() < 0.3 else new
+        rows += [(name, draw.choice(owners) + "\n\n" + new), (None, new + "\n\nTea")]
+    clauses = max((t for n, t in known if n == "BSD-3-Clause" and "1. Redis" in t), key=len)
+    rows.append(("BSD-3-Clause", clauses.replace("1. ", "(a) ").replace("2. ", "(b) ").replace("3. ", "(c) ")))
+    rows += [(None, "a b " * 100_000), (None, "copyright " * 50_000), (None, "(c) " * 100_000)]
+    docs = spark.createDataFrame([(k, text, "x") for k, (_, text) in enumerate(rows)], "doc_id long, text string, licence string")
+    table = spark.createDataFrame(known, "licence string, text string")
+    found = {(r.doc_id, r.licence) for r in licences.find_licences(docs, table).where("line = 0").collect()}
+    assert found == {(k, name) for k, (name, _) in enumerate(rows) if name}
+    assert licences.find_licences(docs.where("false"), table).count() == 0
