@@ -64,8 +64,8 @@ def profile(df: DataFrame, approx_distinct: bool = False, rsd: float = 0.01) ->
 
     n_rows, n_nulls, n_distinct (non-NULL; estimated with HyperLogLog++ when
     ``approx_distinct``), min and max as text in Spark's cast form (strings
-    compare by code point), and population mean and deviation for numeric
-    columns. The exact distinct count needs one shuffle per column; the
+    compare by code point), and, beside exact counts, population mean and deviation
+    for numeric columns. The exact distinct count needs one shuffle per column; the
     estimate is a fixed-size sketch per task and merges without one.
     """
     fields = df.schema.fields
@@ -79,13 +79,14 @@ def profile(df: DataFrame, approx_distinct: bool = False, rsd: float = 0.01) ->
             F.min(c).cast("string").alias(f"lo{i}"),
             F.max(c).cast("string").alias(f"hi{i}"),
         ]
-        if _is_numeric(f.dataType):
+        if _is_numeric(f.dataType) and not approx_distinct:
             least = df.agg(F.min(c).cast("double")).scalar()  # large ids of a narrow range would lose digits
             aggs += [F.avg(c).alias(f"m{i}"), F.stddev_pop(c.cast("double") - least).alias(f"s{i}")]
     row = df.agg(*aggs)
     entries = []
     for i, f in enumerate(fields):
         numeric = _is_numeric(f.dataType)
+        moments = [(F.col(f"{name}{i}") if numeric else F.lit(None)).cast("double").alias(alias) for name, alias in (("m", "mean"), ("s", "stddev")) if not approx_distinct]
         entries.append(
             F.struct(
                 F.lit(f.name).alias("column_name"),
@@ -94,11 +95,7 @@ def profile(df: DataFrame, approx_distinct: bool = False, rsd: float = 0.01) ->
                 F.col(f"d{i}").cast("bigint").alias("n_distinct_approx" if approx_distinct else "n_distinct"),
                 F.col(f"lo{i}").alias("min_value"),
                 F.col(f"hi{i}").alias("max_value"),
-                (F.col(f"m{i}") if numeric else F.lit(None)).cast("double").alias("mean"),
-                (F.col(f"s{i}") if numeric else F.lit(None)).cast("double").alias("stddev"),
+                *moments,
             )
         )
-    out = _unpivot(row, entries)
-    if approx_distinct:
-        out = out.drop("mean", "stddev")
-    return out
+    return _unpivot(row, entries)

@@ -3,12 +3,13 @@
 Every operator partitions by the series keys and orders by the period, so a
 chain of them shares one exchange and one sort. Scale comes from the number of
 series; one hourly series holds 8,760 rows a year, so a whole series fits one
-task. ``keys=[]`` treats the table as one series.
+task. ``keys=[]`` treats the table as one series, which may be of any length: it is
+worked on in stretches, each with the rows before it that its own look back to.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from pyspark.sql import functions as F
 from hourcast.config import LAGS, ROLLING_WINDOWS
 from hourcast.session import stored
 
+#: Rows or hours of a whole-table series that one task works on at a time.
+STRETCH = 100_000
+
 
 def _epoch():
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
@@ -30,6 +34,19 @@ def hour_index(period_col: str = "period") -> Column:
     return F.timestamp_diff("HOUR", _epoch(), F.col(period_col))
 
 
+def in_stretches(df: DataFrame, place_col: str, reach: int, operator: Callable[[DataFrame, list[str]], DataFrame], length: int = STRETCH) -> DataFrame:
+    """Apply an operator to a table that is one long series, spread over many tasks.
+
+    ``place_col`` numbers the rows in order. ``operator`` gets rows and their keys, and may look up to
+    ``reach`` places back: each stretch of ``length`` places also holds the ``reach`` places before it,
+    whose own results come from the stretch they belong to.
+    """
+    place = F.col(place_col)
+    own = F.floor(place / F.lit(length))
+    held = df.withColumn("__stretch", F.explode_outer(F.sequence(own, F.floor((place + F.lit(reach)) / F.lit(length)))))
+    return operator(held, ["__stretch"]).where(F.col("__stretch").eqNullSafe(own)).drop("__stretch")
+
+
 def lag_features(
     df: DataFrame,
     keys: Sequence[str] = ("subba",),
@@ -44,6 +61,11 @@ def lag_features(
     is older than its name. Counting time looks up exactly k hours back with a
     single-point range frame, NULL when that hour is absent.
     """
+    if not keys and by in ("rows", "time"):
+        placed = sort_by_time(df, keys, period_col, "__place") if by == "rows" else df.withColumn("__place", hour_index(period_col))
+        order = "__place" if by == "rows" else period_col
+        found = in_stretches(placed, "__place", max(lags), lambda part, own: lag_features(part, own, value_col, order, lags, by))
+        return found.drop("__place")
     if by == "rows":
         w = series_window(keys, period_col)
         return df.withColumns({f"lag_{k}h": F.lag(value_col, k).over(w) for k in lags})
@@ -69,6 +91,10 @@ def rolling_means(
     positional rolling mean over a shifted series gives. ``gap=1`` uses demand
     up to the previous hour; ``gap=24`` only what is known a day ahead.
     """
+    if not keys:
+        placed = sort_by_time(df, keys, period_col, "__place")
+        reach = max(windows) + gap - 1
+        return in_stretches(placed, "__place", reach, lambda part, own: rolling_means(part, own, value_col, "__place", windows, gap)).drop("__place")
     w = series_window(keys, period_col)
     out = {}
     for n in windows:
@@ -81,9 +107,20 @@ def sort_by_time(
     df: DataFrame, keys: Sequence[str] = ("subba",), period_col: str = "period", seq_col: str = "seq"
 ) -> DataFrame:
     """Number each series' rows from 0 in period order."""
+    if not keys:
+        numbered = running_totals(df.withColumn(seq_col, F.lit(1).cast("bigint")), keys, period_col, [seq_col])
+        return numbered.withColumn(seq_col, F.col(seq_col) - 1)
     return df.withColumn(seq_col, (F.row_number().over(series_window(keys, period_col)) - 1).cast("bigint"))
 
 
+def _placed(df: DataFrame, keys: Sequence[str], period_col: str) -> tuple[DataFrame, Column, Column]:
+    """The rows, each one's place in its series, from 1, and the length of the series."""
+    if not keys:
+        rows = sort_by_time(df, keys, period_col, "__place")
+        return rows, F.col("__place") + 1, rows.agg(F.count(F.lit(1))).scalar()
+    return df, F.row_number().over(series_window(keys, period_col)), F.count(F.lit(1)).over(Window.partitionBy(*keys))
+
+
 def chronological_split(
     df: DataFrame,
     keys: Sequence[str] = ("subba",),
@@ -92,11 +129,9 @@ def chronological_split(
     split_col: str = "split",
 ) -> DataFrame:
     """Label the first ``floor(n * train_fraction)`` rows of each series 'train', the rest 'test'."""
-    w = series_window(keys, period_col)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    pos = F.row_number().over(w)
+    rows, pos, n = _placed(df, keys, period_col)
     cut = F.floor(n * F.lit(train_fraction))
-    return df.withColumn(split_col, F.when(pos <= cut, F.lit("train")).otherwise(F.lit("test")))
+    return rows.withColumn(split_col, F.when(pos <= cut, F.lit("train")).otherwise(F.lit("test"))).drop("__place")
 
 
 def shared_split(df: DataFrame, period_col: str = "period", train_fraction: float = 0.8, split_col: str = "split") -> DataFrame:
@@ -123,15 +158,13 @@ def nested_split(
     With n rows, t = floor(n * train_fraction) and v = floor(t * tune_fraction):
     positions 1..v are 'tune_train', v+1..t 'tune_val', the rest 'test'.
     """
-    w = series_window(keys, period_col)
-    n = F.count(F.lit(1)).over(Window.partitionBy(*keys))
-    pos = F.row_number().over(w)
+    rows, pos, n = _placed(df, keys, period_col)
     t = F.floor(n * F.lit(train_fraction))
     v = F.floor(t * F.lit(tune_fraction))
-    return df.withColumn(
+    return rows.withColumn(
         split_col,
         F.when(pos <= v, F.lit("tune_train")).when(pos <= t, F.lit("tune_val")).otherwise(F.lit("test")),
-    )
+    ).drop("__place")
 
 
 def split_sizes(df: DataFrame, keys: Sequence[str] = ("subba",), split_col: str = "split") -> DataFrame:

@@ -13,7 +13,7 @@ from hourcast.models.metrics import regression_metrics
 from hourcast.operators import windows
 from hourcast.plans import features as feat
 from hourcast.plans.staging import staged_demand, staged_weather
-from hourcast.session import new_run_dir
+from hourcast.session import new_run_dir, stored
 from hourcast.sources.tables import read_table
 
 
@@ -113,12 +113,12 @@ def warm_rows(spark: SparkSession, root: str, report_path: str | None = None) ->
     The rows each series loses to the warm-up are written as a report table
     (``report_path``, a fresh folder by default).
     """
-    rows = feat.features_from_tables(spark, root)
+    rows = feat.features_from_tables(spark, root).select("subba", "period", LABEL, "lag_168h", "rolling_168h_mean")
+    rows = stored(rows, "warmup-rows")
     feat.warmup_report(rows).write.mode("overwrite").parquet(report_path or new_run_dir(spark, "warmup-report"))
     return feat.drop_warmup(rows).select("subba", "period", LABEL)
 
 
-
 def model_inputs(spark: SparkSession, root: str) -> DataFrame:
     """Label and the 18 significant inputs as an array, per series and hour."""
     return feat.select_features(feat.drop_warmup(feat.features_from_tables(spark, root)))
@@ -135,12 +135,11 @@ def tuning_split(spark: SparkSession, root: str, report_path: str | None = None)
     The train, test, tune-train and tune-validation sizes per series are
     written as a report table (``report_path``, a fresh folder by default).
     """
-    split = feat.split_features(feat.features_from_tables(spark, root), nested=True).select("subba", "period", "split")
+    split = stored(feat.split_features(feat.features_from_tables(spark, root), nested=True).select("subba", "period", "split"), "split-rows")
     windows.split_sizes(split).write.mode("overwrite").parquet(report_path or new_run_dir(spark, "split-sizes"))
     return split
 
 
-
 def feature_correlations(spark: SparkSession, root: str) -> DataFrame:
     """Pearson correlation of every model input with demand over warm rows of all series.
 

@@ -179,3 +179,29 @@ def test_promotion_needs_strictly_lower_mape(spark):
     aliases = spark.createDataFrame([("a", "prod", "1", 0.08), ("b", "prod", "2", 0.08)], "model_name string, alias string, version string, mape double")
     got = {r["model_name"]: (r["promoted"], r["prod_version"]) for r in ranking.promotion_decisions(runs, aliases).collect()}
     assert got == {"a": (True, "7"), "b": (False, "2")}
+
+
+def test_a_table_that_is_one_long_series_is_worked_on_in_stretches(spark, monkeypatch):
+    """Lags, means, numbers and splits of a whole table equal those of a keyed series, over many tasks."""
+    values = [None if i % 41 == 7 else float(i * i % 97) for i in range(900)]
+    periods = [T0 + dt.timedelta(hours=i + i // 50) for i in range(900)]
+    df = series_df(spark, values, periods).repartition(5)
+    monkeypatch.setattr(windows.in_stretches, "__defaults__", (60,))
+    for apply in (
+        lambda keys: windows.lag_features(df, keys),
+        lambda keys: windows.lag_features(df, keys, by="time"),
+        lambda keys: windows.rolling_means(df, keys, windows=[24, 168], gap=24),
+        lambda keys: windows.sort_by_time(df, keys),
+        lambda keys: windows.chronological_split(df, keys),
+        lambda keys: windows.nested_split(df, keys),
+    ):
+        whole, keyed = apply([]), apply(["subba"])
+        assert whole.columns == keyed.columns
+        assert whole.orderBy("period").collect() == keyed.orderBy("period").collect()
+    assert windows.lag_features(df.where("false"), []).count() == 0
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")  # else so few rows are merged into one task
+    try:
+        tasks = windows.lag_features(df, []).select(F.spark_partition_id().alias("task")).groupBy("task").count().collect()
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len(tasks) > 1
