@@ -15,6 +15,7 @@ import math
 import time
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hourcast.config import FEATURES, LABEL, SIGNIFICANT_FEATURES
-from hourcast.models import linear, registry, svr
+from hourcast.models import attribution, linear, registry, svr
 from hourcast.models.histogram_trees import Settings, fit_ensembles
 from hourcast.models.metrics import regression_metrics
 from hourcast.operators import ranking
@@ -398,3 +399,27 @@ def linear_attribution(spark: SparkSession, root: str) -> DataFrame:
     return ranked.withColumn(
         "rank", F.row_number().over(Window.orderBy(F.col("mean_abs_attribution").desc(), F.col("feature"))).cast("int")
     ).withColumn("method", F.lit("linear_exact"))
+
+
+def sampled_attribution(
+    spark: SparkSession,
+    root: str,
+    families: Sequence[str] = ("random_forest", "xgboost", "svr"),
+    n_rows: int = 500,
+    n_background: int = 200,
+    draws: int = 32,
+) -> DataFrame:
+    """Inputs of each nonlinear family ranked by mean absolute Shapley value, sampled, with standard errors.
+
+    ``n_rows`` test rows are explained against ``n_background`` training rows, both chosen by hash. The
+    errors shrink with the root of ``n_rows`` and of ``draws``, whatever the size of the tables.
+    """
+    splits = splits_from_tables(spark, root)
+    rows = stored(attribution.hashed_sample(splits.test, KEYS, n_rows, 1), "explained-rows")
+    background = attribution.hashed_sample(splits.train, KEYS, n_background, 2)
+    found = []
+    for family in families:
+        model = fit_family(family, splits.train)
+        values = attribution.sampled_shapley_values(lambda df, model=model: predict(model, df), rows, background, FEATURES, KEYS, draws)
+        found.append(stored(attribution.ranked_inputs(values).select(F.lit(family).alias("family"), "*"), "attribution"))
+    return reduce(DataFrame.unionByName, found)
