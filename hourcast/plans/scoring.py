@@ -9,8 +9,6 @@ loop is bounded by the number of registered models, not by the data.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -64,27 +62,23 @@ def score_requests(requests: DataFrame, aliases: DataFrame, registry_dir: str, a
     return out
 
 
-def score_with_trees(requests: DataFrame, aliases: DataFrame, trees: DataFrame, alias: str = "prod") -> DataFrame:
+def score_with_trees(
+    requests: DataFrame, aliases: DataFrame, trees: DataFrame, alias: str = "prod", shared_nodes: int = saved_trees.SHARED_NODES
+) -> DataFrame:
     """The columns of ``score_requests``, from saved trees and in one pass over the requests.
 
     An instance whose model has no ``alias`` holder, or none with saved trees, has a NULL prediction.
     """
     versions = prod_versions(aliases, alias)
-    models = saved_trees.load_tree_models(trees.join(versions, ["model_name", "version"], "left_semi"))
-    shared = requests.sparkSession.sparkContext.broadcast(models)
+    used = trees.join(versions, ["model_name", "version"], "left_semi")
     instances = typed_instances(validate_requests(requests)).join(F.broadcast(versions), "model_name", "left")
     keys = ["request_id", "received_at", "model_name", "version", "pos"]
     rows = instances.select(*keys, *(F.col(c).cast("double").alias(c) for c in FEATURES))
 
-    def score(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
-            found = np.full(len(frame), np.nan)
-            for key, at in frame.groupby(["model_name", "version"]).indices.items():
-                if model := shared.value.get(key):
-                    found[at] = model.predict(frame[FEATURES].to_numpy(dtype=float)[at])
-            yield frame[keys].assign(prediction=found)
+    def score(model: saved_trees.TreeModel | None, own: pd.DataFrame) -> pd.DataFrame:
+        return own[keys].assign(prediction=model.predict(own[FEATURES].to_numpy(dtype=float)) if model else np.nan)
 
-    scored = rows.mapInPandas(score, SCORED_SCHEMA)
+    scored = saved_trees.apply_models(rows, used, ["model_name", "version"], saved_trees.TreeModel.from_nodes, score, SCORED_SCHEMA, shared_nodes)
     return scored.withColumn("prediction", F.nanvl("prediction", F.lit(None).cast("double")))
 
 

@@ -6,6 +6,7 @@ import datetime as dt
 import json
 
 from hourcast.config import BOOL_FEATURES, FEATURES, INT_FEATURES
+from hourcast.models import saved_trees
 from hourcast.plans.scoring import score_with_trees
 from hourcast.streaming.scoring import run_scoring_stream
 
@@ -50,6 +51,11 @@ def test_each_instance_gets_the_sum_of_its_prod_trees(spark):
     assert _rows(score_with_trees(*_tables(spark))) == EXPECTED
 
 
+def test_trees_too_large_to_share_are_joined_to_the_rows_of_their_model(spark, monkeypatch):
+    monkeypatch.setattr(saved_trees, "_GROUP_ROWS", 2)
+    assert _rows(score_with_trees(*_tables(spark), shared_nodes=0)) == EXPECTED
+
+
 def test_the_stream_scores_each_request_once(spark, scratch_dir):
     requests, aliases, trees = _tables(spark)
     requests.write.parquet(f"{scratch_dir}/requests")
