@@ -27,6 +27,8 @@ from hourcast.llm import textbytes
 SPACE = "▁"
 _NEVER = 1 << 60
 _UNKNOWN = -1
+#: Words, runs of spaces, characters without a piece and signs: what ids are compared on when a model is loaded.
+_PROBE = "It's   3 x-rays,  I'd say: unbelievable internationalisation!!! (100%)\n\ttea naïve中文😀 ▁ aaaaaaa"
 
 
 class PieceEncoder:
@@ -62,6 +64,8 @@ class PieceEncoder:
             for a, b in zip(raw, raw[1:], strict=False):
                 self.meet[a, b] = True
         self.table = textbytes.TokenTable(self._encode_spans)
+        if self.encode([_PROBE])[0].tolist() != self.processor.encode(_PROBE):
+            raise ValueError("this model doesn't merge pieces by rank over plain text, so its ids can't be found this way")
 
     def _merged(self, text: str) -> tuple[list[str], tuple[int, int]]:
         """The tokens of a short text by merging neighbours one by one, and the two that the last merge joined."""

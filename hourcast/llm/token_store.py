@@ -31,6 +31,8 @@ from hourcast.llm import textbytes
 FILE_SCHEMA = "doc_id long, part int, part_offset long, n_tokens long, ids array<int>"
 _SPACES = bytes.maketrans(b"\t\n\x0b\x0c\r", b" " * 5)
 _SPLIT_AT = "<|endoftext|>"
+#: Holds every kind of border at which texts are cut.
+_PROBE = "It's 3 x-rays,I'd say:don't 'quote'Words ABC9x\n\n\tTwo  spaces;a.b@c.d (100%)—naïve中文😀 we'll they're''s 'tis"
 
 
 class _Encoder:
@@ -38,7 +40,8 @@ class _Encoder:
 
     The tokenizer never joins characters across white space, nor an ASCII letter with
     another ASCII character after it; before a letter only an apostrophe can belong to
-    it. Texts that spell a special token are encoded as they stand.
+    it. Texts that spell a special token are encoded as they stand. A tokenizer with other
+    habits raises an error.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
@@ -56,6 +59,8 @@ class _Encoder:
         self.starts_piece[0, 1:] = True
         self.starts_piece[2, [1, 3]] = True
         self.starts_piece[1, 2] = True
+        if self.split_id is None or self.encode(pa.array([_PROBE]))[0].tolist() != self.tokenizer.encode(_PROBE, add_special_tokens=False).ids:
+            raise ValueError("this tokenizer joins characters where texts are cut, so their pieces can't be encoded one by one")
 
     def _encode_pieces(self, pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         ids, sizes = [], []

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import glob
 import random
 import zlib
 
@@ -67,3 +68,31 @@ def test_random_pieces_side_by_side():
     texts = ["".join(draw.choice(pieces) for _ in range(draw.randint(0, 12))) for _ in range(20_000)]
     ids, sizes = encoder.encode(texts)
     assert [x.tolist() for x in np.split(ids, np.cumsum(sizes)[:-1])] == encoder.processor.encode(texts)
+
+
+def test_token_files_hold_indexes_that_filters_reach(spark):
+    json = open(tables.tokenizer_file("word_bpe_49k.json"), encoding="utf-8").read()
+    path = new_run_dir(spark, "token-test")
+    token_store.write_token_files(spark.range(5000).selectExpr("id * 3 as doc_id", "concat('tea ', id) as text"), path, json, 1)
+    orc, conf = spark._jvm.org.apache.orc.OrcFile, spark._jsc.hadoopConfiguration()
+    stripes = 0
+    for file in glob.glob(f"{path}/*.orc"):
+        reader = orc.createReader(spark._jvm.org.apache.hadoop.fs.Path(file), orc.readerOptions(conf))
+        assert reader.getRowIndexStride() == 1000
+        rows = reader.rows()
+        for stripe in reader.getStripes():
+            kinds = {stream.getKind().toString() for stream in rows.readStripeFooter(stripe).getStreamsList() if stream.getColumn() == 1}
+            assert {"ROW_INDEX", "BLOOM_FILTER_UTF8"} <= kinds
+            stripes += 1
+        rows.close()
+    assert stripes
+    found = token_store.read_token_files(spark, path).where("doc_id = 300")
+    assert "EqualTo(doc_id,300)" in found._jdf.queryExecution().toString() and found.count() == 1
+
+
+def test_tokenizers_of_another_kind_are_refused(monkeypatch):
+    with pytest.raises(ValueError, match="joins characters"):
+        token_store._Encoder(open(tables.tokenizer_file("byte_bpe_50k.json"), encoding="utf-8").read())
+    monkeypatch.setattr(piece_coding.PieceEncoder, "_stay_apart", lambda self, left, right: True)
+    with pytest.raises(ValueError, match="by rank"):
+        piece_coding.PieceEncoder(open(tables.tokenizer_file("piece_bpe_32k.model"), "rb").read())
