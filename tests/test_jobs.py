@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import numpy as np
 import pandas as pd
@@ -135,3 +136,20 @@ def test_a_scan_checks_declared_types(spark, scratch_dir):
         scan_table(spark, f"{scratch_dir}/t", spark.createDataFrame([], "text long").schema)
     with pytest.raises(ValueError, match="missing"):
         scan_table(spark, f"{scratch_dir}/t", spark.createDataFrame([], "other long").schema)
+
+
+def test_weather_hours_are_not_sent_whole_to_every_task(spark, sf001):
+    rows = features.features_from_tables(spark, sf001).select("subba", "period", "lag_168h", "rolling_168h_mean")
+    rows.collect()
+    plan = rows._jdf.queryExecution().executedPlan().toString()
+    assert not re.search(r"BroadcastHashJoin \[point_id#\d+L?, period", plan)
+    assert "-168, -1)" not in plan  # a window that is added up anew for each row
+
+
+def test_demand_with_weather_equals_the_join_of_the_staged_tables(spark, sf001):
+    readings, grids, subregions = (read_table(spark, sf001, name) for name in ("load_readings", "weather_grids", "subregions"))
+    expected = features.join_demand_weather(staged_demand(spark, sf001), staged_weather(spark, sf001), subregions)
+    got = features.demand_with_weather(readings, grids, subregions)
+    assert got.columns == expected.columns
+    assert got.count() == expected.count() > 0
+    assert got.exceptAll(expected).isEmpty()
