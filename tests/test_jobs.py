@@ -153,3 +153,10 @@ def test_demand_with_weather_equals_the_join_of_the_staged_tables(spark, sf001):
     assert got.columns == expected.columns
     assert got.count() == expected.count() > 0
     assert got.exceptAll(expected).isEmpty()
+
+
+def test_demand_hours_without_weather_are_kept_if_asked(spark, sf001):
+    readings, grids, subregions = (read_table(spark, sf001, name) for name in ("load_readings", "weather_grids", "subregions"))
+    rows = features.demand_with_weather(readings, grids.limit(1), subregions, how="left")
+    assert rows.count() == staged_demand(spark, sf001).count()
+    assert 0 < rows.where("temperature_2m IS NOT NULL").count() < rows.count()
