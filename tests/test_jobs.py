@@ -12,7 +12,7 @@ import pytest
 from hourcast.config import FEATURES, LABEL, SIGNIFICANT_FEATURES
 from hourcast.functions.calendar import holiday_flag
 from hourcast.models import linear
-from hourcast.operators import feed_quality
+from hourcast.operators import feed_quality, profile
 from hourcast.plans import explore, feature_reports, features, training
 from hourcast.plans.staging import staged_demand, staged_weather
 from hourcast.sources.tables import read_table, scan_table
@@ -96,6 +96,16 @@ def test_profiles_of_the_raw_records(spark, sf001):
     assert exact["pull_id"]["stddev"] == pytest.approx(rows["pull_id"].std(ddof=0))
 
 
+def test_exact_counts_do_not_repeat_the_table_for_each_column(spark, sf001):
+    found = explore.raw_profile(spark, sf001)
+    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_the_exact_profile_of_a_table_without_rows(spark):
+    found = profile.profile(spark.createDataFrame([], "text string, number long")).collect()
+    assert [tuple(row) for row in found] == [(name, 0, 0, 0, None, None, None, None) for name in ("text", "number")]
+
+
 def test_daily_peaks_and_overview(spark, sf001):
     demand = staged_demand(spark, sf001).toPandas()
     means = demand.groupby(["subba", demand["period"].dt.date])[LABEL].mean()
