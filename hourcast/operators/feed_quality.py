@@ -45,19 +45,20 @@ def revision_report(records: DataFrame, keys: Sequence[str] = ("subba", "period"
 def pull_latency(readings: DataFrame) -> DataFrame:
     """Per pull: series, rows, distinct rows, newest hour, landing time and delay in minutes.
 
-    Aggregates in three narrowing steps (distinct rows, then per pull and
-    series, then per pull), each combined before its shuffle, so one very
-    large pull does not land in a single task.
+    Whole rows stay where they are: rows are told apart by 128 bits of hashes, and only those are
+    dealt out. Each step is combined before its shuffle, so one very large pull does not land in
+    a single task.
     """
-    cols = readings.columns
-    distinct_rows = readings.groupBy(*cols).agg(F.count(F.lit(1)).alias("copies"))
-    per_series = distinct_rows.groupBy("pull_id", "subba").agg(
-        F.sum("copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_distinct_rows"),
+    # a hash passes over NULL, so it also takes in which columns are NULL
+    values = [*readings.columns, F.concat(*(F.col(c).isNull().cast("int").cast("string") for c in readings.columns))]
+    hashes = readings.select("pull_id", F.xxhash64(*values).alias("one"), F.xxhash64(F.lit("other"), *values).alias("other"))
+    distinct_rows = hashes.distinct().groupBy("pull_id").agg(F.count(F.lit(1)).alias("n_distinct_rows"))
+    per_series = readings.groupBy("pull_id", "subba").agg(
+        F.count(F.lit(1)).alias("n_rows"),
         F.max(parse_hour_stamp("period", strict=False)).alias("newest_period"),
         F.min("pulled_at").alias("pulled_at"),
     )
-    per_pull = per_series.groupBy("pull_id").agg(
+    per_pull = per_series.unionByName(distinct_rows, allowMissingColumns=True).groupBy("pull_id").agg(
         F.count("subba").alias("n_subba"),
         F.sum("n_rows").alias("n_rows"),
         F.sum("n_distinct_rows").alias("n_distinct_rows"),

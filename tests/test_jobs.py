@@ -106,6 +106,16 @@ def test_the_exact_profile_of_a_table_without_rows(spark):
     assert [tuple(row) for row in found] == [(name, 0, 0, 0, None, None, None, None) for name in ("text", "number")]
 
 
+def test_a_late_pull_is_reported_without_moving_whole_rows(spark):
+    hour, landed = "2026-01-01T00", dt.datetime(2026, 1, 1, 2, 30)
+    rows = [(1, "a", hour, "5", None, landed), (1, "a", hour, "5", None, landed), (1, "a", hour, None, "5", landed), (1, "b", "2026-01-01T01", "6", None, landed)]
+    readings = spark.createDataFrame(rows, "pull_id long, subba string, period string, value string, note string, pulled_at timestamp_ntz")
+    report = feed_quality.pull_latency(readings)
+    assert [tuple(row) for row in report.collect()] == [(1, 2, 4, 3, dt.datetime(2026, 1, 1, 1), landed, 90.0)]
+    dealt = re.findall(r"hashpartitioning\([^)]*", report._jdf.queryExecution().executedPlan().toString())
+    assert dealt and not any("note" in keys for keys in dealt)
+
+
 def test_daily_peaks_and_overview(spark, sf001):
     demand = staged_demand(spark, sf001).toPandas()
     means = demand.groupby(["subba", demand["period"].dt.date])[LABEL].mean()
