@@ -24,7 +24,7 @@ NULL_MARKER = "\\N"
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """Write ``df`` as header CSV that keeps NULL and empty text apart."""
+    """Write ``df`` as header CSV, gzipped, that keeps NULL and empty text apart."""
     (
         df.write.mode("overwrite")
         .option("header", True)
@@ -34,6 +34,7 @@ def write_csv(df: DataFrame, path: str) -> None:
         .option("ignoreLeadingWhiteSpace", False)
         .option("ignoreTrailingWhiteSpace", False)
         .option("timestampNTZFormat", CSV_TIMESTAMP_FORMAT)
+        .option("compression", "gzip")
         .csv(path)
     )
 

@@ -138,3 +138,9 @@ def test_csv_values_keep_quotes_and_line_breaks(spark, scratch_dir):
     rows = [("two\nlines", 1), ('a "quoted", value\n', 2), (None, 3), ("", 4), (" plain ", None), ("back\\slash", 6), ("a\r\nb", 7)]
     write_csv(spark.createDataFrame(rows, schema), scratch_dir)
     assert sorted(map(tuple, scan_csv(spark, scratch_dir, schema).collect()), key=str) == sorted(rows, key=str)
+
+
+def test_csv_files_take_less_room_than_their_text(spark, scratch_dir):
+    write_csv(spark.range(10_000).selectExpr("'megawatthours' AS value_units", "id AS pull_id").coalesce(1), scratch_dir)
+    size = sum(os.path.getsize(os.path.join(scratch_dir, name)) for name in os.listdir(scratch_dir))
+    assert size < 10_000 * len("megawatthours") / 2
