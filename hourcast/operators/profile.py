@@ -48,17 +48,11 @@ def constant_columns(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     NULLs are ignored, so one value plus NULLs is constant; an all-NULL
     column is not.
     """
-    columns = list(columns or df.columns)
-    row = df.agg(*[F.count_distinct(F.col(c)).alias(f"d{i}") for i, c in enumerate(columns)])
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"d{i}").cast("bigint").alias("n_distinct"),
-            (F.col(f"d{i}") == 1).alias("is_constant"),
-        )
-        for i, c in enumerate(columns)
+    counts = [
+        _rows_per_value(df, c).agg(F.count("value").alias("n_distinct")).select(F.lit(c).alias("column_name"), "n_distinct", (F.col("n_distinct") == 1).alias("is_constant"))
+        for c in columns or df.columns
     ]
-    return _unpivot(row, entries)
+    return reduce(DataFrame.unionByName, counts)
 
 
 def _is_numeric(dt: T.DataType) -> bool:

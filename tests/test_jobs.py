@@ -97,8 +97,8 @@ def test_profiles_of_the_raw_records(spark, sf001):
 
 
 def test_exact_counts_do_not_repeat_the_table_for_each_column(spark, sf001):
-    found = explore.raw_profile(spark, sf001)
-    assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
+    for found in (explore.raw_profile(spark, sf001), explore.raw_constant_columns(spark, sf001)):
+        assert "Expand" not in found._jdf.queryExecution().executedPlan().toString()
 
 
 def test_the_exact_profile_of_a_table_without_rows(spark):
