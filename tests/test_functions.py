@@ -36,6 +36,17 @@ def test_hour_stamps_round_trip_and_bad_text_raises(spark):
     assert bad.select(parse_hour_stamp("p", strict=False)).collect()[0][0] is None
 
 
+def test_hour_stamps_do_not_depend_on_the_session_zone(spark):
+    df = spark.createDataFrame([("2024-03-10T02",), ("2023-02-29T01",), ("2024-01-01T24",)], "p string")
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")  # skips that hour
+    try:
+        found = [row[0] for row in df.select(parse_hour_stamp("p", strict=False)).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert found == [ts("2024-03-10 02:00"), None, None]
+
+
 def test_calendar_parts_in_local_time(spark):
     df = spark.createDataFrame([(ts("2024-01-01 03:00"),), (ts("2025-11-02 05:00"),), (ts("2025-11-02 06:00"),)], "period timestamp_ntz")
     rows = calendar_parts(df).orderBy("period").collect()

@@ -175,6 +175,14 @@ def test_demand_with_weather_equals_the_join_of_the_staged_tables(spark, sf001):
     assert got.exceptAll(expected).isEmpty()
 
 
+def test_series_are_dealt_out_by_the_number_of_readings(spark, sf001, monkeypatch):
+    readings, grids, subregions = (read_table(spark, sf001, name) for name in ("load_readings", "weather_grids", "subregions"))
+    monkeypatch.setattr(features, "READINGS_A_TASK", readings.count() // 50)
+    plan = features.demand_with_weather(readings, grids, subregions)._jdf.queryExecution().executedPlan().toString()
+    (parts,) = re.findall(r"Exchange hashpartitioning\(subba#\d+, (\d+)\)", plan)
+    assert int(parts) >= 50
+
+
 def test_demand_hours_without_weather_are_kept_if_asked(spark, sf001):
     readings, grids, subregions = (read_table(spark, sf001, name) for name in ("load_readings", "weather_grids", "subregions"))
     rows = features.demand_with_weather(readings, grids.limit(1), subregions, how="left")
