@@ -60,6 +60,17 @@ def test_statistics_pass_over_partitions_without_rows(spark):
     assert found.n == 4 and linear.fit_least_squares(found).coef == pytest.approx([2.0])
 
 
+def test_day_ahead_means_are_not_added_up_anew_for_each_row(spark):
+    hours = [(dt.datetime(2024, 1, 1) + dt.timedelta(hours=k), float(k) if k % 5 else None) for k in range(300) if k % 7]
+    rows = forecasts.day_ahead_inputs(spark.createDataFrame([("a", *hour) for hour in hours], "subba string, period timestamp_ntz, demand_mwh double"))
+    assert "-191, -24" not in rows._jdf.queryExecution().executedPlan().toString()
+    values = dict(hours)
+    for row in rows.collect():
+        for n in (24, 168):
+            known = [v for k in range(24, 24 + n) if (v := values.get(row["period"] - dt.timedelta(hours=k))) is not None]
+            assert row[f"rolling_{n}h_mean"] == (pytest.approx(sum(known) / len(known)) if known else None)
+
+
 def test_day_ahead_forecast(spark, sf001):
     found = forecasts.day_ahead_forecast(spark, sf001).toPandas()
     assert len(found) and not found.duplicated(["subba", "period"]).any()
