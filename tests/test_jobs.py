@@ -188,3 +188,9 @@ def test_demand_hours_without_weather_are_kept_if_asked(spark, sf001):
     rows = features.demand_with_weather(readings, grids.limit(1), subregions, how="left")
     assert rows.count() == staged_demand(spark, sf001).count()
     assert 0 < rows.where("temperature_2m IS NOT NULL").count() < rows.count()
+
+
+def test_hour_stamps_are_parsed_once_each(spark, sf001):
+    rows = features.features_from_tables(spark, sf001)
+    scans = rows._jdf.queryExecution().optimizedPlan().toString().split("Relation [")
+    assert not any(re.search(r"RLIKE\(period", part.rsplit("Aggregate", 1)[-1]) for part in scans[:-1])
