@@ -194,3 +194,8 @@ def test_hour_stamps_are_parsed_once_each(spark, sf001):
     rows = features.features_from_tables(spark, sf001)
     scans = rows._jdf.queryExecution().optimizedPlan().toString().split("Relation [")
     assert not any(re.search(r"RLIKE\(period", part.rsplit("Aggregate", 1)[-1]) for part in scans[:-1])
+
+
+def test_rolling_sums_are_put_together_in_few_steps(spark, sf001):
+    plan = features.features_from_tables(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Window \[", plan)) <= 3
