@@ -177,5 +177,5 @@ def persistence_forecast_metrics(spark: SparkSession, root: str) -> DataFrame:
 def written_features(spark: SparkSession, root: str) -> DataFrame:
     """Write the feature rows partitioned by month and read them back (subba, period, month, demand)."""
     path = new_run_dir(spark, "features")
-    out = feat.write_feature_table(feat.features_from_tables(spark, root), path)
+    out = feat.write_feature_table(feat.features_from_tables(spark, root, by_month=True), path, by_month=True)
     return out.select("subba", "period", "period_month", LABEL)

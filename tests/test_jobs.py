@@ -199,3 +199,8 @@ def test_hour_stamps_are_parsed_once_each(spark, sf001):
 def test_rolling_sums_are_put_together_in_few_steps(spark, sf001):
     plan = features.features_from_tables(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Window \[", plan)) <= 3
+
+
+def test_inputs_that_follow_from_the_hour_do_not_travel(spark, sf001):
+    plan = features.features_from_tables(spark, sf001, by_month=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Join LeftOuter") < plan.index("RebalancePartitions")
